@@ -33,20 +33,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
                       keys: list[str], partition_by: list[str],
-                      schema: StructType) -> None:
+                      schema: StructType, deletes: DataFrame | None = None) -> None:
     """Insert or replace rows of ``updates`` by ``keys`` in a stored table.
 
     ``schema`` is the stored table's schema, partition columns included.
-    Only partitions that ``updates`` touches are rewritten.
+    ``deletes`` optionally lists further rows to remove, by ``keys`` plus
+    the partition columns.  Only partitions that ``updates`` or
+    ``deletes`` touch are rewritten.
     """
     parent, _, name = path.rstrip("/").rpartition("/")
     staged = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
     columns = [field.name for field in schema.fields]
     updates = updates.select(*columns)
-    touched = updates.select(*partition_by).distinct()
+    touched = updates.select(*partition_by)
+    removed = updates.select(*keys)
+    if deletes is not None:
+        touched = touched.unionByName(deletes.select(*partition_by))
+        removed = removed.unionByName(deletes.select(*keys))
     current = read_or_empty(spark, path, schema)
-    kept = (current.join(touched, on=partition_by, how="left_semi")
-            .join(updates.select(*keys), on=keys, how="left_anti"))
+    kept = (current.join(touched.distinct(), on=partition_by, how="left_semi")
+            .join(removed.distinct(), on=keys, how="left_anti"))
     merged = kept.unionByName(updates)
     merged.repartition(*[F.col(c) for c in partition_by]).write.mode("overwrite") \
         .partitionBy(*partition_by).parquet(staged)
