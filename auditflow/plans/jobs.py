@@ -76,23 +76,26 @@ def update_daily_counters(spark: SparkSession, requests: DataFrame,
     included.  A request counts on the day of its ``ts``, once, however
     often it is delivered: the ledger keeps the request_ids already counted
     per day, and since the copies of a request share its ``ts``, a copy can
-    only collide within its own day.  Only the days present in the batch
-    are recomputed and rewritten, in both the ledger and the daily table.
+    only collide within its own day.  Only the days that gain new requests
+    are recounted and rewritten; copies of counted requests change nothing.
+
+    The daily table is written before the ledger grows.  If the job stops
+    in between, a rerun finds the same new requests, recounts the same days
+    to the same values and then records them, so a rerun is always safe.
     """
     batch = (flagged_handled(requests, "ts")
              .select("request_id", F.col("failed").cast("int").alias("failed"),
                      day_of("ts").alias("day")))
-    touched = batch.select("day").distinct()
     ledger = read_or_empty(spark, ledger_path, LEDGER)
-    fresh = batch.join(ledger.join(touched, "day", "left_semi"),
+    fresh = batch.join(ledger.join(batch.select("day").distinct(), "day", "left_semi"),
                        on=["day", "request_id"], how="left_anti")
-    fresh.repartition("day").write.mode("append").partitionBy("day").parquet(ledger_path)
-    recounted = (spark.read.schema(LEDGER).parquet(ledger_path)
-                 .join(touched, "day", "left_semi")
+    touched = fresh.select("day").distinct()
+    recounted = (ledger.join(touched, "day", "left_semi").unionByName(fresh)
                  .groupBy("day").agg(*counter_columns())
                  .withColumn("month", F.trunc("day", "month")))
     stored = StructType(DAILY_COUNTERS.fields + [StructField("month", DateType())])
     upsert_partitions(spark, recounted, daily_path, ["day"], ["month"], stored)
+    fresh.repartition("day").write.mode("append").partitionBy("day").parquet(ledger_path)
     return read_daily_counters(spark, daily_path)
 
 
