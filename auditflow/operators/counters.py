@@ -42,7 +42,8 @@ def route_counters(spark: SparkSession, requests: DataFrame) -> DataFrame:
                .groupBy("method", "path")
                .agg(F.count(F.lit(1)).alias("requests"),
                     F.coalesce(F.sum("failed"), zero()).cast("long").alias("failed_logins")))
-    routes = spark.createDataFrame(list(HANDLED_ROUTES), "method string, path string")
+    routes = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("method"), F.lit(p).alias("path")) for m, p in HANDLED_ROUTES])))
     # Both sides hold at most three rows.
     return (F.broadcast(routes).join(counted, on=["method", "path"], how="left")
             .select("method", "path",

@@ -15,10 +15,12 @@ from auditflow.functions.audit import LEVEL_PREFIX, parse_audit_columns
 from auditflow.functions.loglines import (
     access_status, is_missing_client_crash, log_level)
 from auditflow.functions.time import day_of
+from auditflow.operators.requests import one_per_key
 
 
 def _one_per_line(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["line_id"])
+    """One row per line_id; copies of a line are identical."""
+    return one_per_key(lines, "line_id")
 
 
 def split_audit_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

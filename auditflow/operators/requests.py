@@ -29,10 +29,21 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 def one_per_request(requests: DataFrame) -> DataFrame:
     """Keep one row per ``request_id``.
 
-    Planned as a partial aggregate before the shuffle and a final one after
-    it, so repeated copies inside a partition never leave it.
+    Copies of a request are identical rows, so in batch the whole
+    (already narrowed) row is de-duplicated: that plans as a hash aggregate
+    with a partial step before the shuffle, while de-duplicating on the id
+    alone would carry the other columns through ``first()``, which forces
+    a sort-based aggregate once a string column is involved.  A stream
+    de-duplicates on the id alone, so its state holds only the ids.
     """
-    return requests.dropDuplicates(["request_id"])
+    return one_per_key(requests, "request_id")
+
+
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` for inputs whose rows sharing a key are identical."""
+    if df.isStreaming:
+        return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def handled_requests(requests: DataFrame) -> DataFrame:

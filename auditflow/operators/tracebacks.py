@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from auditflow.functions.loglines import TRACEBACK_HEADER
 from auditflow.functions.text import strip_trailing
+from auditflow.operators.requests import one_per_key
 from auditflow.operators.scan import running_max_with_carry
 
 BUCKET_LINES = 100_000
@@ -36,8 +37,8 @@ def group_tracebacks(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> Data
     """
     # Deduplicate copies first; keep only the fields the scan needs.
     text = strip_trailing(F.col("line"))
-    once = lines.dropDuplicates(["line_id"]).select(
-        "line_id", "node", "shipped_at", text.alias("text"))
+    once = one_per_key(lines.select("line_id", "node", "shipped_at", text.alias("text")),
+                       "line_id")
     marked = (once
               .withColumn("_indented", F.col("text").rlike(r"\A[ \t]"))
               .withColumn("_header", F.col("text") == F.lit(TRACEBACK_HEADER))

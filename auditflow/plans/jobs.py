@@ -15,7 +15,7 @@ from auditflow.operators.audit import audit_lines
 from auditflow.operators.counters import counter_columns
 from auditflow.operators.requests import (
     failed_logins, flagged_handled, invalid_requests, one_per_request, valid_requests)
-from auditflow.plans.tables import overwrite, read_or_empty, upsert_partitions
+from auditflow.plans.tables import balanced, overwrite, read_or_empty, upsert_partitions
 from auditflow.schema import DAILY_COUNTERS, REQUEST_LOG
 from auditflow.sources.fs import data_files
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
@@ -55,7 +55,7 @@ def ingest_request_log(spark: SparkSession, requests: DataFrame, table_path: str
     """
     overwrite(invalid_requests(requests), quarantine_path)
     clean = one_per_request(valid_requests(requests)).withColumn("day", day_of("ts"))
-    overwrite(clean.repartition("day"), table_path, ["day"])
+    overwrite(balanced(clean, ["day"]), table_path, ["day"])
     return spark.read.parquet(table_path).select(*REQUEST_COLUMNS)
 
 
@@ -95,7 +95,7 @@ def update_daily_counters(spark: SparkSession, requests: DataFrame,
                  .withColumn("month", F.trunc("day", "month")))
     stored = StructType(DAILY_COUNTERS.fields + [StructField("month", DateType())])
     upsert_partitions(spark, recounted, daily_path, ["day"], ["month"], stored)
-    fresh.repartition("day").write.mode("append").partitionBy("day").parquet(ledger_path)
+    balanced(fresh, ["day"]).write.mode("append").partitionBy("day").parquet(ledger_path)
     return read_daily_counters(spark, daily_path)
 
 

@@ -32,6 +32,11 @@ def _starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_process_starts(spark, table_path(tables_dir, "process_starts"))
 
 
+def read_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw request log read with the fixed request schema."""
+    return _requests(spark, tables_dir)
+
+
 def handled_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that reach one of the three routes, once each."""
     return request_ops.handled_requests(_requests(spark, tables_dir))

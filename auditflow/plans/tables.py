@@ -18,6 +18,16 @@ from pyspark.sql.types import StructType
 from auditflow.sources.fs import delete_own, exists
 
 
+def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint shuffles by the partition columns so each output
+    partition gets few files, and lets adaptive execution split a skewed
+    partition (one busy day) and merge small ones.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -54,7 +64,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
     kept = (current.join(touched.distinct(), on=partition_by, how="left_semi")
             .join(removed.distinct(), on=keys, how="left_anti"))
     merged = kept.unionByName(updates)
-    merged.repartition(*[F.col(c) for c in partition_by]).write.mode("overwrite") \
+    balanced(merged, partition_by).write.mode("overwrite") \
         .partitionBy(*partition_by).parquet(staged)
     (spark.read.schema(schema).parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -32,7 +32,7 @@ from auditflow.operators.bursts import (
     DEFAULT_GAP_SECONDS, DEFAULT_MIN_ATTEMPTS, MIN_BUCKET_SECONDS,
     failure_points, failure_runs)
 from auditflow.operators.requests import failed_logins
-from auditflow.plans.tables import read_or_empty, upsert_partitions
+from auditflow.plans.tables import balanced, read_or_empty, upsert_partitions
 from auditflow.schema import BURSTS
 from auditflow.sources import stream_requests
 from auditflow.streaming.common import start
@@ -64,7 +64,7 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
     width = max(int(gap_seconds), MIN_BUCKET_SECONDS)
     new = new_failures.select("request_id", "client_ip", "ts",
                               F.col("ts").cast("date").alias("day")).persist()
-    new.write.mode("append").partitionBy("day").parquet(points_path)
+    balanced(new, ["day"]).write.mode("append").partitionBy("day").parquet(points_path)
 
     # Runs a new failure can touch, matched on (client, time bucket) so a
     # busy client's runs and failures are never paired all against all.
@@ -95,7 +95,7 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
         & F.col("s.ts").between(F.col("t.burst_start"), F.col("t.burst_end")), "left_semi"))
     region = (in_span.select("request_id", "client_ip", "ts")
               .unionByName(new.select("request_id", "client_ip", "ts"))
-              .dropDuplicates(["request_id"]))
+              .distinct())
     revised = (failure_runs(failure_points(region), gap_seconds)
                .withColumn("client_bucket", _client_bucket()))
     upsert_partitions(spark, revised, runs_path, ["client_ip", "burst_start"],

@@ -37,9 +37,9 @@ def stream_counters(spark: SparkSession, source: str, counters_path: str,
     snapshot as well.
     """
     if not exists(spark, counters_path):
-        write_counters(spark.createDataFrame([(0, 0, 0)], "requests bigint, "
-                                             "errors bigint, failed_logins bigint"),
-                       counters_path)
+        zero = F.lit(0).cast("long")
+        write_counters(spark.range(1).select(zero.alias("requests"), zero.alias("errors"),
+                                             zero.alias("failed_logins")), counters_path)
     requests = stream_requests(spark, source, max_files_per_trigger)
     totals = flagged_handled(requests).agg(*counter_columns())
 
