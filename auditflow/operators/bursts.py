@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.functions.time import seconds_between
-from auditflow.operators.requests import failed_logins
+from auditflow.functions.routes import is_failed_login, is_valid
 from auditflow.operators.scan import running_max_with_carry
 
 DEFAULT_GAP_SECONDS = 300
@@ -34,21 +34,30 @@ def _bucket_of(ts: str, width_seconds: int):
     return F.floor(epoch / F.lit(width_seconds)).cast("long")
 
 
-def failure_runs(points: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """All runs of the points, whatever their size.
+def failure_runs(failures: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """All runs of each client's failures, whatever their size.
 
-    ``points`` holds ``client_ip``, ``ts`` and ``n`` (failures at that exact
-    time, at least 1), one row per (client_ip, ts).  Returns client_ip,
+    ``failures`` holds ``request_id``, ``client_ip`` and ``ts``; repeated
+    copies of a request are allowed and count once.  Returns client_ip,
     burst_start, burst_end and attempts.
+
+    The rows are shuffled once, by (client, time bucket).  De-duplication,
+    the per-time counts, the per-bucket summary and the ordered scans all
+    group by keys that include both, so they reuse that partitioning; only
+    the small per-bucket summaries and the final per-burst totals move again.
     """
     width = max(int(gap_seconds), MIN_BUCKET_SECONDS)
-    with_bucket = points.withColumn("_b", _bucket_of("ts", width))
-    last_in_bucket = (with_bucket.groupBy("client_ip", "_b")
+    keyed = (failures.select("request_id", "client_ip", "ts",
+                             _bucket_of("ts", width).alias("_b"))
+             .repartition("client_ip", "_b"))
+    points = (keyed.distinct().groupBy("client_ip", "_b", "ts")
+              .agg(F.count(F.lit(1)).alias("n")))
+    last_in_bucket = (points.groupBy("client_ip", "_b")
                       .agg(F.max("ts").alias("_prev_bucket_last"))
                       .withColumn("_b", F.col("_b") + 1))
     in_bucket = Window.partitionBy("client_ip", "_b").orderBy("ts")
     previous = F.coalesce(F.lag("ts").over(in_bucket), F.col("_prev_bucket_last"))
-    opens = (with_bucket.join(last_in_bucket, on=["client_ip", "_b"], how="left")
+    opens = (points.join(last_in_bucket, on=["client_ip", "_b"], how="left")
              .withColumn("_prev", previous)
              .withColumn("_opens", F.col("_prev").isNull()
                          | (seconds_between("_prev", "ts") > F.lit(gap_seconds))))
@@ -60,14 +69,14 @@ def failure_runs(points: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> D
                  F.sum("n").cast("long").alias("attempts")))
 
 
-def failure_points(failures: DataFrame) -> DataFrame:
-    """Distinct failure times per client with their multiplicity."""
-    return failures.groupBy("client_ip", "ts").agg(F.count(F.lit(1)).alias("n"))
+def failure_rows(requests: DataFrame) -> DataFrame:
+    """request_id, client_ip and ts of failed logins, copies included."""
+    return requests.where(is_valid() & is_failed_login()).select("request_id", "client_ip", "ts")
 
 
 def login_bursts(requests: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
                  min_attempts: int = DEFAULT_MIN_ATTEMPTS) -> DataFrame:
     """Bursts with at least ``min_attempts`` failures."""
-    runs = failure_runs(failure_points(failed_logins(requests)), gap_seconds)
+    runs = failure_runs(failure_rows(requests), gap_seconds)
     return runs.where(F.col("attempts") >= min_attempts).select(
         "client_ip", "burst_start", "burst_end", "attempts")

@@ -88,7 +88,7 @@ def update_daily_counters(spark: SparkSession, requests: DataFrame,
                      day_of("ts").alias("day")))
     ledger = read_or_empty(spark, ledger_path, LEDGER)
     fresh = batch.join(ledger.join(batch.select("day").distinct(), "day", "left_semi"),
-                       on=["day", "request_id"], how="left_anti")
+                       on=["day", "request_id"], how="left_anti").persist()
     touched = fresh.select("day").distinct()
     recounted = (ledger.join(touched, "day", "left_semi").unionByName(fresh)
                  .groupBy("day").agg(*counter_columns())
@@ -96,6 +96,7 @@ def update_daily_counters(spark: SparkSession, requests: DataFrame,
     stored = StructType(DAILY_COUNTERS.fields + [StructField("month", DateType())])
     upsert_partitions(spark, recounted, daily_path, ["day"], ["month"], stored)
     balanced(fresh, ["day"]).write.mode("append").partitionBy("day").parquet(ledger_path)
+    fresh.unpersist()
     return read_daily_counters(spark, daily_path)
 
 

@@ -54,7 +54,8 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
     parent, _, name = path.rstrip("/").rpartition("/")
     staged = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
     columns = [field.name for field in schema.fields]
-    updates = updates.select(*columns)
+    # Used three times below (partitions, keys, rows): computed once.
+    updates = updates.select(*columns).persist()
     touched = updates.select(*partition_by)
     removed = updates.select(*keys)
     if deletes is not None:
@@ -69,4 +70,5 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
     (spark.read.schema(schema).parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    updates.unpersist()
     delete_own(spark, staged)

@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 from auditflow.functions.time import seconds_between
 from auditflow.operators.bursts import (
     DEFAULT_GAP_SECONDS, DEFAULT_MIN_ATTEMPTS, MIN_BUCKET_SECONDS,
-    failure_points, failure_runs)
+    failure_runs)
 from auditflow.operators.requests import failed_logins
 from auditflow.plans.tables import balanced, read_or_empty, upsert_partitions
 from auditflow.schema import BURSTS
@@ -94,9 +94,8 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
         (F.col("s.client_ip") == F.col("t.client_ip")) & (F.col("s.day") == F.col("t.day"))
         & F.col("s.ts").between(F.col("t.burst_start"), F.col("t.burst_end")), "left_semi"))
     region = (in_span.select("request_id", "client_ip", "ts")
-              .unionByName(new.select("request_id", "client_ip", "ts"))
-              .distinct())
-    revised = (failure_runs(failure_points(region), gap_seconds)
+              .unionByName(new.select("request_id", "client_ip", "ts")))
+    revised = (failure_runs(region, gap_seconds)
                .withColumn("client_bucket", _client_bucket()))
     upsert_partitions(spark, revised, runs_path, ["client_ip", "burst_start"],
                       ["client_bucket"], RUNS, deletes=touched)

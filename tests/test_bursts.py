@@ -3,7 +3,7 @@
 import random
 from datetime import timedelta
 
-from auditflow.operators.bursts import failure_points, failure_runs, login_bursts
+from auditflow.operators.bursts import failure_runs, login_bursts
 from auditflow.operators.requests import failed_logins
 from auditflow.sources import read_requests, table_path
 
@@ -80,5 +80,5 @@ def test_matches_brute_force_on_table(spark, sf001):
 def test_runs_cover_every_failure(spark, sf001):
     requests = read_requests(spark, table_path(sf001, "request_log"))
     failures = failed_logins(requests)
-    runs = failure_runs(failure_points(failures), 300)
+    runs = failure_runs(failures, 300)
     assert runs.agg({"attempts": "sum"}).collect()[0][0] == failures.count()

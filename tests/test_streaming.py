@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from auditflow.operators.bursts import failure_points, failure_runs
+from auditflow.operators.bursts import failure_runs
 from auditflow.operators.counters import hourly_counters, service_counters
 from auditflow.operators.audit import audit_lines
 from auditflow.operators.logs import parse_audit_lines
@@ -122,7 +122,7 @@ def test_stream_login_bursts_revises_runs(spark, scratch, tables):
                    lambda src: stream_login_bursts(spark, src, state, ckpt,
                                                    max_files_per_trigger=1))
     requests = read_requests(spark, table_path(tables, "request_log"))
-    runs = failure_runs(failure_points(failed_logins(requests)), 300)
+    runs = failure_runs(failed_logins(requests), 300)
     stored = spark.read.parquet(f"{state}/runs").select(
         "client_ip", "burst_start", "burst_end", "attempts")
     assert sorted_rows(stored) == sorted_rows(runs)
