@@ -15,7 +15,8 @@ from auditflow.operators.audit import audit_lines
 from auditflow.operators.counters import counter_columns
 from auditflow.operators.requests import (
     failed_logins, flagged_handled, invalid_requests, one_per_request, valid_requests)
-from auditflow.plans.tables import balanced, overwrite, read_or_empty, upsert_partitions
+from auditflow.plans.tables import (
+    balanced, overwrite, partition_filter, read_or_empty, upsert_partitions)
 from auditflow.schema import DAILY_COUNTERS, REQUEST_LOG
 from auditflow.sources.fs import data_files
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
@@ -87,10 +88,9 @@ def update_daily_counters(spark: SparkSession, requests: DataFrame,
              .select("request_id", F.col("failed").cast("int").alias("failed"),
                      day_of("ts").alias("day")))
     ledger = read_or_empty(spark, ledger_path, LEDGER)
-    fresh = batch.join(ledger.join(batch.select("day").distinct(), "day", "left_semi"),
+    fresh = batch.join(ledger.where(partition_filter(batch, ["day"])),
                        on=["day", "request_id"], how="left_anti").persist()
-    touched = fresh.select("day").distinct()
-    recounted = (ledger.join(touched, "day", "left_semi").unionByName(fresh)
+    recounted = (ledger.where(partition_filter(fresh, ["day"])).unionByName(fresh)
                  .groupBy("day").agg(*counter_columns())
                  .withColumn("month", F.trunc("day", "month")))
     stored = StructType(DAILY_COUNTERS.fields + [StructField("month", DateType())])

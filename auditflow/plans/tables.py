@@ -28,6 +28,29 @@ def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+def partition_filter(values: DataFrame, columns: list[str]):
+    """A literal predicate selecting the partitions listed in ``values``.
+
+    Spark prunes partitions statically only for literal predicates; a join
+    with the list would read every partition.  The list is collected to the
+    driver: it holds distinct partition values (days, months, hash
+    buckets), whose number is bounded by the table's partitioning, not by
+    its data.
+    """
+    rows = values.select(*columns).distinct().collect()
+    if not rows:
+        return F.lit(False)
+    if len(columns) == 1:
+        return F.col(columns[0]).isin([row[0] for row in rows])
+    cond = F.lit(False)
+    for row in rows:
+        one = F.lit(True)
+        for name in columns:
+            one = one & (F.col(name) == F.lit(row[name]))
+        cond = cond | one
+    return cond
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -62,7 +85,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
         touched = touched.unionByName(deletes.select(*partition_by))
         removed = removed.unionByName(deletes.select(*keys))
     current = read_or_empty(spark, path, schema)
-    kept = (current.join(touched.distinct(), on=partition_by, how="left_semi")
+    kept = (current.where(partition_filter(touched, partition_by))
             .join(removed.distinct(), on=keys, how="left_anti"))
     merged = kept.unionByName(updates)
     balanced(merged, partition_by).write.mode("overwrite") \

@@ -20,6 +20,8 @@ request_id, which makes a replayed micro-batch give the same tables.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,8 @@ from auditflow.operators.bursts import (
     DEFAULT_GAP_SECONDS, DEFAULT_MIN_ATTEMPTS, MIN_BUCKET_SECONDS,
     failure_runs)
 from auditflow.operators.requests import failed_logins
-from auditflow.plans.tables import balanced, read_or_empty, upsert_partitions
+from auditflow.plans.tables import (
+    balanced, partition_filter, read_or_empty, upsert_partitions)
 from auditflow.schema import BURSTS
 from auditflow.sources import stream_requests
 from auditflow.streaming.common import start
@@ -64,11 +67,20 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
     width = max(int(gap_seconds), MIN_BUCKET_SECONDS)
     new = new_failures.select("request_id", "client_ip", "ts",
                               F.col("ts").cast("date").alias("day")).persist()
+    low, high = new.agg(F.min("ts"), F.max("ts")).collect()[0]
+    if low is None:
+        new.unpersist()
+        return
     balanced(new, ["day"]).write.mode("append").partitionBy("day").parquet(points_path)
 
     # Runs a new failure can touch, matched on (client, time bucket) so a
     # busy client's runs and failures are never paired all against all.
-    runs = read_or_empty(spark, runs_path, RUNS)
+    # Literal time bounds let the Parquet scan skip row groups of runs that
+    # end too early or start too late to meet any new failure.
+    slack = timedelta(seconds=int(gap_seconds))
+    runs = (read_or_empty(spark, runs_path, RUNS)
+            .where((F.col("burst_end") >= F.lit(low - slack))
+                   & (F.col("burst_start") <= F.lit(high + slack))))
     reach = runs.withColumn("_tb", F.explode(F.sequence(
         _time_bucket(f"burst_start - INTERVAL {int(gap_seconds)} SECONDS", width),
         _time_bucket(f"burst_end + INTERVAL {int(gap_seconds)} SECONDS", width))))
@@ -85,8 +97,7 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
     days = (touched.select(F.explode(F.sequence(F.col("burst_start").cast("date"),
                                                 F.col("burst_end").cast("date"))).alias("day"))
             .unionByName(new.select("day")).distinct())
-    stored = (spark.read.schema(POINTS).parquet(points_path)
-              .join(days, "day", "left_semi"))
+    stored = spark.read.schema(POINTS).parquet(points_path).where(partition_filter(days, ["day"]))
     span_keys = touched.withColumn("day", F.explode(F.sequence(
         F.col("burst_start").cast("date"), F.col("burst_end").cast("date"))))
     in_span = (stored.alias("s").join(
