@@ -10,7 +10,7 @@ start at or before the request time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.operators.counters import counter_columns, zero
@@ -33,7 +33,7 @@ def process_lifetimes(process_starts: DataFrame) -> DataFrame:
 
 
 def assign_to_processes(requests: DataFrame, lifetimes: DataFrame,
-                        last_ts: F.Column | None = None,
+                        last_ts: Column | None = None,
                         max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join each request to the process that served it (inner join).
 
@@ -50,6 +50,8 @@ def assign_to_processes(requests: DataFrame, lifetimes: DataFrame,
             F.broadcast(lifetimes.alias("p")),
             (F.col("r.node") == F.col("p.node")) & in_range, "inner")
     else:
+        if last_ts is None:
+            raise ValueError("last_ts is needed to bound still-running lifetimes")
         end = F.coalesce(F.col("ended_at"), last_ts)
         days = lifetimes.withColumn(_BUCKET, F.explode(F.sequence(
             F.col("started_at").cast("date"), end.cast("date"))))
@@ -61,12 +63,13 @@ def assign_to_processes(requests: DataFrame, lifetimes: DataFrame,
     return joined.select("r.*", F.col("p.start_id").alias("start_id"))
 
 
-def per_process_counters(requests: DataFrame, process_starts: DataFrame) -> DataFrame:
+def per_process_counters(requests: DataFrame, process_starts: DataFrame,
+                         max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Counters each process held over its lifetime, zeros included."""
     lifetimes = process_lifetimes(process_starts)
     handled = flagged_handled(requests, "ts", "node")
     last_ts = handled.select(F.max("ts")).scalar()
-    assigned = assign_to_processes(handled, lifetimes, last_ts)
+    assigned = assign_to_processes(handled, lifetimes, last_ts, max_broadcast_rows)
     counted = assigned.groupBy("start_id").agg(*counter_columns())
     return with_all_processes(counted, lifetimes)
 
