@@ -44,3 +44,14 @@ def test_shuffle_join_matches_broadcast_join(spark, sf001):
     shuffled = sorted_rows(per_process_counters(requests, starts, max_broadcast_rows=0))
     assert broadcast == shuffled
     assert sum(r[3] for r in broadcast) > 0
+
+
+def test_unknown_node_check_without_broadcast(spark):
+    from auditflow.operators.joins import mark_known
+    rows = [(1, t("2024-01-01 00:00:00"), "GET", "/healthcheck", None, "api-1"),
+            (2, t("2024-01-01 00:00:00"), "GET", "/healthcheck", None, "api-9")]
+    starts = spark.createDataFrame([(1, "api-1", t("2024-01-01 00:00:00"), None)], STARTS_DDL)
+    for limit in (0, 10):
+        marked = mark_known(requests_df(spark, rows), starts.select("node"), "node", "known",
+                            max_rows=limit)
+        assert sorted((r.request_id, r.known) for r in marked.collect()) == [(1, True), (2, False)]
