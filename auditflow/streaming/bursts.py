@@ -5,8 +5,8 @@ stored result must be revisable.  The job keeps two stored tables:
 
 * ``points``: every failed login seen, once per request_id, partitioned by
   day of its time;
-* ``runs``: every run of each client (bursts of any size), partitioned by a
-  hash bucket of the client.
+* ``runs``: every run of each client (bursts of any size), partitioned by
+  the day its last failure fell on.
 
 For each micro-batch of new failures, only the runs a new failure can
 touch are recomputed: a failure at ``t`` can only change runs that reach
@@ -14,7 +14,9 @@ within ``gap`` of ``t``.  Those runs' points plus the new ones are
 re-sessionized with the same skew-safe operator as the batch job, and the
 results replace the touched runs.  Runs further away are provably
 unaffected (distinct runs are more than ``gap`` apart), so no stale run is
-left behind.  Every step reads the stored tables and de-duplicates by
+left behind.  A run a new failure at ``t`` can reach ends at or after
+``t - gap``, so only the run partitions from that day on are read, and a
+batch of recent failures rewrites only recent days.  Every step reads the stored tables and de-duplicates by
 request_id, which makes a replayed micro-batch give the same tables.
 """
 
@@ -26,8 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    DateType, IntegerType, LongType, StringType, StructField, StructType,
-    TimestampNTZType)
+    DateType, LongType, StringType, StructField, StructType, TimestampNTZType)
 
 from auditflow.functions.time import seconds_between
 from auditflow.operators.bursts import (
@@ -40,8 +41,6 @@ from auditflow.schema import BURSTS
 from auditflow.sources import stream_requests
 from auditflow.streaming.common import start
 
-CLIENT_BUCKETS = 64
-
 POINTS = StructType([
     StructField("request_id", LongType()),
     StructField("client_ip", StringType()),
@@ -49,11 +48,7 @@ POINTS = StructType([
     StructField("day", DateType()),
 ])
 
-RUNS = StructType(BURSTS.fields + [StructField("client_bucket", IntegerType())])
-
-
-def _client_bucket(col: str = "client_ip"):
-    return F.pmod(F.xxhash64(col), F.lit(CLIENT_BUCKETS)).cast("int")
+RUNS = StructType(BURSTS.fields + [StructField("end_day", DateType())])
 
 
 def _time_bucket(ts_expr: str, width: int):
@@ -79,6 +74,7 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
     # end too early or start too late to meet any new failure.
     slack = timedelta(seconds=int(gap_seconds))
     runs = (read_or_empty(spark, runs_path, RUNS)
+            .where(F.col("end_day") >= F.lit((low - slack).date()))
             .where((F.col("burst_end") >= F.lit(low - slack))
                    & (F.col("burst_start") <= F.lit(high + slack))))
     reach = runs.withColumn("_tb", F.explode(F.sequence(
@@ -90,7 +86,7 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
     touched = (reach.alias("r").join(
         probes.alias("p"),
         (F.col("r.client_ip") == F.col("p.client_ip")) & (F.col("r._tb") == F.col("p._tb")) & near)
-        .select("r.client_ip", "r.burst_start", "r.burst_end", "r.client_bucket")
+        .select("r.client_ip", "r.burst_start", "r.burst_end", "r.end_day")
         .distinct().persist())
 
     # Points of the touched runs, read only from the days those runs cover.
@@ -107,9 +103,9 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
     region = (in_span.select("request_id", "client_ip", "ts")
               .unionByName(new.select("request_id", "client_ip", "ts")))
     revised = (failure_runs(region, gap_seconds)
-               .withColumn("client_bucket", _client_bucket()))
+               .withColumn("end_day", F.col("burst_end").cast("date")))
     upsert_partitions(spark, revised, runs_path, ["client_ip", "burst_start"],
-                      ["client_bucket"], RUNS, deletes=touched)
+                      ["end_day"], RUNS, deletes=touched)
     touched.unpersist()
     new.unpersist()
 
