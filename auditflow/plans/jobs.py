@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from auditflow.functions.audit import DEFAULT_LOGGER
 from auditflow.functions.time import day_of
-from auditflow.operators.audit import audit_lines
+from auditflow.functions.audit import audit_line
+from auditflow.operators.audit import audit_records
 from auditflow.operators.counters import counter_columns
 from auditflow.operators.requests import (
     failed_logins, flagged_handled, invalid_requests, one_per_request, valid_requests)
@@ -36,8 +37,18 @@ def write_audit_log(spark: SparkSession, requests: DataFrame, path: str,
     Lines of earlier runs stay in place.  Returns the lines this run wrote,
     read back from the files it added.
     """
+    return append_audit_lines(spark, audit_records(failed_logins(requests)), path, logger_name)
+
+
+def append_audit_lines(spark: SparkSession, audit: DataFrame, path: str,
+                       logger_name: str = DEFAULT_LOGGER) -> DataFrame:
+    """Append the prefixed line of each audit record to the text folder ``path``.
+
+    ``audit`` holds audit records (at least a ``message`` column).  Returns
+    the lines this run wrote, read back from the files it added.
+    """
     before = data_files(spark, path)
-    lines = audit_lines(failed_logins(requests), logger_name).select("line")
+    lines = audit.select(audit_line(F.col("message"), logger_name).alias("line"))
     lines.write.mode("append").text(path)
     added = sorted(data_files(spark, path) - before)
     if not added:
