@@ -35,14 +35,16 @@ def group_tracebacks(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> Data
     (number of indented lines), first_frame, last_frame, error_line,
     error_type (text before the first ':' of the error line), error_ts.
     """
-    # Deduplicate copies first; keep only the fields the scan needs.
+    # One shuffle by (node, bucket): de-duplication and the bucket scans
+    # group by keys that include both, so they reuse this partitioning.
     text = strip_trailing(F.col("line"))
-    once = one_per_key(lines.select("line_id", "node", "shipped_at", text.alias("text")),
-                       "line_id")
-    marked = (once
+    bucket = F.floor(F.col("line_id") / F.lit(bucket_lines)).cast("long")
+    keyed = (lines.select("line_id", "node", "shipped_at", text.alias("text"),
+                          bucket.alias("_b"))
+             .repartition("node", "_b"))
+    marked = (one_per_key(keyed, "line_id")
               .withColumn("_indented", F.col("text").rlike(r"\A[ \t]"))
-              .withColumn("_header", F.col("text") == F.lit(TRACEBACK_HEADER))
-              .withColumn("_b", F.floor(F.col("line_id") / F.lit(bucket_lines)).cast("long")))
+              .withColumn("_header", F.col("text") == F.lit(TRACEBACK_HEADER)))
     anchor = F.when(~F.col("_indented"),
                     F.struct(F.col("line_id").alias("id"), F.col("_header").alias("is_header")))
     scanned = running_max_with_carry(marked, ["node"], "_b", ["line_id"], anchor,
