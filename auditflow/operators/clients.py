@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditflow.functions.routes import is_handled, is_valid
+from auditflow.functions.routes import is_failed_login, is_handled, is_valid
 from auditflow.functions.time import day_of
 from auditflow.operators.requests import failed_logins, one_per_request
 
@@ -26,6 +26,19 @@ def failed_logins_by_client(requests: DataFrame) -> DataFrame:
                  F.max("ts").alias("last_ts")))
 
 
+def failed_logins_by_node(requests: DataFrame) -> DataFrame:
+    """Failures and distinct failing clients per process host and UTC day.
+
+    Shows which processes were targeted.  Nodes are exact strings; rows
+    with a null node never occur in the request log.
+    """
+    picked = requests.where(is_valid() & is_failed_login())
+    once = one_per_request(picked.select("request_id", "ts", "client_ip", "node"))
+    return (once.groupBy(day_of("ts").alias("day"), "node")
+            .agg(F.count(F.lit(1)).alias("failures"),
+                 F.countDistinct("client_ip").alias("clients")))
+
+
 def failures_per_client(requests: DataFrame) -> DataFrame:
     return failed_logins(requests).groupBy("client_ip").agg(
         F.count(F.lit(1)).alias("failures"))

@@ -93,6 +93,11 @@ def failed_logins_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clients.failed_logins_by_client(_requests(spark, tables_dir))
 
 
+def failed_logins_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures and distinct failing clients per process host and day."""
+    return clients.failed_logins_by_node(_requests(spark, tables_dir))
+
+
 def top_failing_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten clients with the most failed logins."""
     return clients.top_failing_clients(_requests(spark, tables_dir), 10)
