@@ -89,7 +89,9 @@ def stream_process_counters(spark: SparkSession, source: str,
     the broadcast size check, since a stream-static join should not shuffle
     the static side every micro-batch.  The complete per-process totals are
     at most one row per process, and each snapshot replaces the stored
-    table, with zeros for processes that served nothing.
+    table, with zeros for processes that served nothing.  The process
+    starts are read as they are when the query starts; restart the query
+    to pick up new processes.
     """
     lifetimes = process_lifetimes(process_starts)
     if not fits_broadcast(lifetimes):
