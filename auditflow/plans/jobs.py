@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.functions.audit import DEFAULT_LOGGER
+from auditflow.functions.routes import is_handled, is_valid
 from auditflow.functions.time import day_of
 from auditflow.functions.audit import audit_line
 from auditflow.operators.audit import audit_records
@@ -98,8 +99,12 @@ def update_daily_counters(spark: SparkSession, requests: DataFrame,
     batch = (flagged_handled(requests, "ts")
              .select("request_id", F.col("failed").cast("int").alias("failed"),
                      day_of("ts").alias("day")))
+    # The days a batch can touch, from a cheap scan: de-duplication does not
+    # change which days occur.
+    batch_days = (requests.where(is_valid() & is_handled())
+                  .select(day_of("ts").alias("day")))
     ledger = read_or_empty(spark, ledger_path, LEDGER)
-    fresh = batch.join(ledger.where(partition_filter(batch, ["day"])),
+    fresh = batch.join(ledger.where(partition_filter(batch_days, ["day"])),
                        on=["day", "request_id"], how="left_anti").persist()
     recounted = (ledger.where(partition_filter(fresh, ["day"])).unionByName(fresh)
                  .groupBy("day").agg(*counter_columns())
