@@ -74,9 +74,14 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
     the partition columns.  Only partitions that ``updates`` or
     ``deletes`` touch are rewritten.
     """
+    columns = [field.name for field in schema.fields]
+    if not exists(spark, path):
+        # Nothing stored yet: the updates are the table.
+        balanced(updates.select(*columns), partition_by).write.mode("overwrite") \
+            .partitionBy(*partition_by).parquet(path)
+        return
     parent, _, name = path.rstrip("/").rpartition("/")
     staged = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
-    columns = [field.name for field in schema.fields]
     # Used three times below (partitions, keys, rows): computed once.
     updates = updates.select(*columns).persist()
     touched = updates.select(*partition_by)

@@ -39,6 +39,7 @@ from auditflow.plans.tables import (
     balanced, partition_filter, read_or_empty, upsert_partitions)
 from auditflow.schema import BURSTS
 from auditflow.sources import stream_requests
+from auditflow.sources.fs import exists
 from auditflow.streaming.common import start
 
 POINTS = StructType([
@@ -56,18 +57,13 @@ def _time_bucket(ts_expr: str, width: int):
     return F.floor(epoch / F.lit(width)).cast("long")
 
 
-def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
-                runs_path: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> None:
-    """Fold new failures (request_id, client_ip, ts) into the stored runs."""
-    width = max(int(gap_seconds), MIN_BUCKET_SECONDS)
-    new = new_failures.select("request_id", "client_ip", "ts",
-                              F.col("ts").cast("date").alias("day")).persist()
-    low, high = new.agg(F.min("ts"), F.max("ts")).collect()[0]
-    if low is None:
-        new.unpersist()
-        return
-    balanced(new, ["day"]).write.mode("append").partitionBy("day").parquet(points_path)
+def _touched_runs(spark: SparkSession, new: DataFrame, low, high, points_path: str,
+                  runs_path: str, gap_seconds: int, width: int):
+    """Stored runs within ``gap`` of a new failure, and the points to redo.
 
+    Returns (touched runs, region): the region holds the touched runs'
+    stored points plus the new failures.
+    """
     # Runs a new failure can touch, matched on (client, time bucket) so a
     # busy client's runs and failures are never paired all against all.
     # Literal time bounds let the Parquet scan skip row groups of runs that
@@ -102,11 +98,32 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
         & F.col("s.ts").between(F.col("t.burst_start"), F.col("t.burst_end")), "left_semi"))
     region = (in_span.select("request_id", "client_ip", "ts")
               .unionByName(new.select("request_id", "client_ip", "ts")))
+    return touched, region
+
+
+def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
+                runs_path: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> None:
+    """Fold new failures (request_id, client_ip, ts) into the stored runs."""
+    width = max(int(gap_seconds), MIN_BUCKET_SECONDS)
+    new = new_failures.select("request_id", "client_ip", "ts",
+                              F.col("ts").cast("date").alias("day")).persist()
+    low, high = new.agg(F.min("ts"), F.max("ts")).collect()[0]
+    if low is None:
+        new.unpersist()
+        return
+    balanced(new, ["day"]).write.mode("append").partitionBy("day").parquet(points_path)
+
+    touched = None
+    region = new.select("request_id", "client_ip", "ts")
+    if exists(spark, runs_path):
+        touched, region = _touched_runs(spark, new, low, high, points_path, runs_path,
+                                        gap_seconds, width)
     revised = (failure_runs(region, gap_seconds)
                .withColumn("end_day", F.col("burst_end").cast("date")))
     upsert_partitions(spark, revised, runs_path, ["client_ip", "burst_start"],
                       ["end_day"], RUNS, deletes=touched)
-    touched.unpersist()
+    if touched is not None:
+        touched.unpersist()
     new.unpersist()
 
 
