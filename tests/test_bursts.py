@@ -33,6 +33,7 @@ def brute_force(failures, gap_seconds, min_attempts):
 
 
 def test_edges_of_the_gap(spark):
+    # Made-up failures of one client around the gap boundary.
     base = t("2024-01-01 00:58:00")
     times = [base, base + timedelta(seconds=300),            # exactly gap: same burst
              base + timedelta(seconds=300),                   # tie

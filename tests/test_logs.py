@@ -45,6 +45,7 @@ def test_audit_records_and_quarantine(spark):
 
 
 def test_failures_by_day_counts_empty_client(spark):
+    # Made-up audit lines over two days.
     lines = [
         (1, "WARNING:auth:TS=2024-01-01T00:00:02" + MSG.format("")),
         (2, "WARNING:auth:TS=2024-01-01T10:00:02" + MSG.format("10.0.0.1")),
@@ -57,6 +58,7 @@ def test_failures_by_day_counts_empty_client(spark):
 
 
 def test_levels_statuses_and_crashes(spark):
+    # Made-up access, crash and noise lines.
     lines = [
         (1, "INFO:     10.0.0.1:1 - \"GET /healthcheck HTTP/1.1\" 200 OK"),
         (2, "INFO:     10.0.0.1:1 - \"POST /login HTTP/1.1\" 500"),
@@ -81,6 +83,7 @@ def test_levels_statuses_and_crashes(spark):
 
 
 def test_tracebacks(spark):
+    # Made-up tracebacks, one cut off, with another node's line in between.
     rows = [
         (1, "api-1", "ERROR:    Exception in ASGI application"),
         (2, "api-1", "Traceback (most recent call last):"),

@@ -1,5 +1,6 @@
 """Assigning requests to the service process that served them."""
 
+from auditflow.operators.joins import mark_known
 from auditflow.operators.processes import per_process_counters
 from auditflow.sources import read_process_starts, read_requests, table_path
 
@@ -9,6 +10,7 @@ STARTS_DDL = "start_id bigint, node string, started_at timestamp_ntz, reason str
 
 
 def test_lifetimes_ties_and_unknown_nodes(spark):
+    # Made-up process starts and requests around their boundaries.
     starts = spark.createDataFrame([
         (1, "api-1", t("2024-01-01 00:00:00"), "deploy"),
         (2, "api-1", t("2024-01-02 00:00:00"), "crash"),
@@ -47,7 +49,7 @@ def test_shuffle_join_matches_broadcast_join(spark, sf001):
 
 
 def test_unknown_node_check_without_broadcast(spark):
-    from auditflow.operators.joins import mark_known
+    # Made-up requests from a known and an unknown node.
     rows = [(1, t("2024-01-01 00:00:00"), "GET", "/healthcheck", None, "api-1"),
             (2, t("2024-01-01 00:00:00"), "GET", "/healthcheck", None, "api-9")]
     starts = spark.createDataFrame([(1, "api-1", t("2024-01-01 00:00:00"), None)], STARTS_DDL)
