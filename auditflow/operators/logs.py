@@ -23,6 +23,20 @@ def _one_per_line(lines: DataFrame) -> DataFrame:
     return one_per_key(lines, "line_id")
 
 
+def classify_warning_lines(lines: DataFrame) -> DataFrame:
+    """Every 'WARNING:' line once, parsed, with a boolean ``is_audit``.
+
+    Columns: line_id, node, shipped_at, logger, ts, client_ip (set for
+    audit records), line (kept only for lines that are not records) and
+    is_audit.
+    """
+    warnings = lines.where(F.col("line").startswith(LEVEL_PREFIX))
+    parsed = parse_audit_columns(warnings)
+    return _one_per_line(parsed.select(
+        "line_id", "node", "shipped_at", "logger", "ts", "client_ip",
+        F.when(~F.col("is_audit"), F.col("line")).alias("line"), "is_audit"))
+
+
 def split_audit_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse 'WARNING:' lines into audit records and quarantine the rest.
 
@@ -31,11 +45,7 @@ def split_audit_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     'WARNING:' line that is not a well-formed audit record.  Lines with any
     other start are neither.  The prefix filter reaches the Parquet scan.
     """
-    warnings = lines.where(F.col("line").startswith(LEVEL_PREFIX))
-    parsed = parse_audit_columns(warnings)
-    once = _one_per_line(parsed.select(
-        "line_id", "node", "shipped_at", "logger", "ts", "client_ip", "is_audit",
-        F.when(~F.col("is_audit"), F.col("line")).alias("line")))
+    once = classify_warning_lines(lines)
     records = once.where("is_audit").select("line_id", "node", "logger", "ts", "client_ip")
     quarantine = once.where(~F.col("is_audit")).select("line_id", "node", "shipped_at", "line")
     return records, quarantine

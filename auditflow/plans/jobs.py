@@ -8,24 +8,59 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
+    TimestampNTZType)
 
-from auditflow.functions.audit import DEFAULT_LOGGER
+from auditflow.functions.audit import DEFAULT_LOGGER, audit_line
 from auditflow.functions.routes import is_handled, is_valid
 from auditflow.functions.time import day_of
-from auditflow.functions.audit import audit_line
 from auditflow.operators.audit import audit_records
 from auditflow.operators.counters import counter_columns
 from auditflow.operators.requests import (
     failed_logins, flagged_handled, invalid_requests, one_per_request, valid_requests)
 from auditflow.plans.tables import (
     balanced, overwrite, partition_filter, read_or_empty, upsert_partitions)
-from auditflow.schema import DAILY_COUNTERS, REQUEST_LOG
+from auditflow.schema import AUDIT_RECORDS, DAILY_COUNTERS, REQUEST_LOG
 from auditflow.sources.fs import data_files
-from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 REQUEST_COLUMNS = [field.name for field in REQUEST_LOG.fields]
 
 
+# Stored 'WARNING:' lines, partitioned by is_audit.
+WARNING_LINES = StructType([
+    StructField("line_id", LongType()),
+    StructField("node", StringType()),
+    StructField("shipped_at", TimestampNTZType()),
+    StructField("logger", StringType()),
+    StructField("ts", TimestampNTZType()),
+    StructField("client_ip", StringType()),
+    StructField("line", StringType()),
+    StructField("is_audit", BooleanType()),
+])
+
+
+def store_warning_lines(classified: DataFrame, path: str) -> None:
+    """Store parsed 'WARNING:' lines, split into records and quarantine.
+
+    One write, partitioned by ``is_audit``, so the lines are parsed once.
+    """
+    overwrite(classified, path, ["is_audit"])
+
+
+def read_audit_records(spark: SparkSession, path: str) -> DataFrame:
+    """The audit records stored by ``store_warning_lines``."""
+    stored = spark.read.schema(WARNING_LINES).parquet(path)
+    return stored.where(F.col("is_audit")).select(
+        *[field.name for field in AUDIT_RECORDS.fields])
+
+
+def read_quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The malformed 'WARNING:' lines stored by ``store_warning_lines``."""
+    stored = spark.read.schema(WARNING_LINES).parquet(path)
+    return stored.where(~F.col("is_audit")).select("line_id", "node", "shipped_at", "line")
+
+
 def write_counters(counters: DataFrame, path: str) -> None:
     """Store the one-row counters table, replacing its previous value."""
     overwrite(counters.coalesce(1), path)

@@ -137,11 +137,15 @@ def ingest_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_audit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit records parsed from the service log; malformed ones quarantined."""
-    out = new_output_dir(spark, "audit_quarantine")
-    records, quarantine = logs.split_audit_lines(_lines(spark, tables_dir))
-    quarantine.write.mode("overwrite").parquet(out)
-    return records
+    """Audit records parsed from the service log; malformed ones quarantined.
+
+    Lines are parsed once and stored as one table partitioned by
+    ``is_audit``: the ``is_audit=false`` partition is the quarantine of
+    malformed 'WARNING:' lines.  Returns the stored records.
+    """
+    out = new_output_dir(spark, "audit_lines")
+    jobs.store_warning_lines(logs.classify_warning_lines(_lines(spark, tables_dir)), out)
+    return jobs.read_audit_records(spark, out)
 
 
 def audit_log_failures_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
