@@ -80,8 +80,6 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
         balanced(updates.select(*columns), partition_by).write.mode("overwrite") \
             .partitionBy(*partition_by).parquet(path)
         return
-    parent, _, name = path.rstrip("/").rpartition("/")
-    staged = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
     # Used three times below (partitions, keys, rows): computed once.
     updates = updates.select(*columns).persist()
     touched = updates.select(*partition_by)
@@ -92,11 +90,34 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
     current = read_or_empty(spark, path, schema)
     kept = (current.where(partition_filter(touched, partition_by))
             .join(removed.distinct(), on=keys, how="left_anti"))
-    merged = kept.unionByName(updates)
-    balanced(merged, partition_by).write.mode("overwrite") \
-        .partitionBy(*partition_by).parquet(staged)
+    _replace_partitions(spark, kept.unionByName(updates), path, partition_by, schema)
+    updates.unpersist()
+
+
+def _replace_partitions(spark: SparkSession, rows: DataFrame, path: str,
+                        partition_by: list[str], schema: StructType) -> None:
+    """Replace the partitions of ``path`` that ``rows`` covers with ``rows``.
+
+    The rows are staged in a fresh folder first, which also cuts their
+    lineage to the files about to be replaced, then swapped in with a
+    dynamic partition overwrite.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staged = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
+    balanced(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
     (spark.read.schema(schema).parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    updates.unpersist()
     delete_own(spark, staged)
+
+
+def compact_partitions(spark: SparkSession, path: str, partitions: DataFrame,
+                       partition_by: list[str], schema: StructType) -> None:
+    """Rewrite the listed partitions of an append-only table as few files.
+
+    ``partitions`` lists partition values.  Exact repeats of a row, which a
+    replayed append can leave, are dropped on the way.
+    """
+    rows = (spark.read.schema(schema).parquet(path)
+            .where(partition_filter(partitions, partition_by)).distinct())
+    _replace_partitions(spark, rows, path, partition_by, schema)

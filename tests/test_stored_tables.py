@@ -64,3 +64,21 @@ def test_daily_table_revised_only_where_late_rows_land(spark, scratch, sf001):
     # Running the same batch again changes nothing.
     again = update_daily_counters(spark, late, ledger, daily)
     assert sorted_rows(again) == sorted_rows(daily_counters(raw))
+
+
+def test_compact_partitions(spark, scratch):
+    from auditflow.plans.jobs import LEDGER
+    from auditflow.plans.tables import compact_partitions
+    path = f"{scratch}/ledger"
+    # Made-up ledger rows, appended twice as a replayed batch would.
+    rows = spark.createDataFrame(
+        [(i, i % 2, date(2024, 1, 1 + i % 3)) for i in range(60)], LEDGER)
+    for _ in range(2):
+        rows.repartition(4).write.mode("append").partitionBy("day").parquet(path)
+    before = os.listdir(f"{path}/day=2024-01-02")
+    compact_partitions(spark, path, rows.where("day = DATE'2024-01-02'"), ["day"], LEDGER)
+    after = [f for f in os.listdir(f"{path}/day=2024-01-02") if f.endswith(".parquet")]
+    assert len(after) == 1 < len([f for f in before if f.endswith(".parquet")])
+    stored = spark.read.schema(LEDGER).parquet(path)
+    assert stored.where("day = DATE'2024-01-02'").count() == 20
+    assert stored.where("day = DATE'2024-01-01'").count() == 40
