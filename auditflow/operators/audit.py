@@ -11,8 +11,8 @@ from auditflow.functions.audit import DEFAULT_LOGGER, audit_line, audit_message,
 def audit_records(failures: DataFrame) -> DataFrame:
     """request_id, ts_iso, client_ip and message of each failure.
 
-    A null ``ts`` would turn the message into null; it breaks the input
-    contract of ``failures``, so it stops the job instead.
+    A null ``ts`` would turn the message into null; it breaks the
+    input rules of ``failures``, so it stops the job instead.
     """
     checked_ts = F.when(F.col("ts").isNotNull(), F.col("ts")).otherwise(
         F.raise_error(F.lit("audit record without a request time")))
