@@ -82,3 +82,22 @@ def test_compact_partitions(spark, scratch):
     stored = spark.read.schema(LEDGER).parquet(path)
     assert stored.where("day = DATE'2024-01-02'").count() == 20
     assert stored.where("day = DATE'2024-01-01'").count() == 40
+
+
+def test_upsert_replaces_deletes_and_leaves_other_partitions(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    from auditflow.plans.tables import upsert_partitions
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType()),
+                         StructField("p", StringType())])
+    path = f"{scratch}/table"
+    # Made-up rows in three partitions.
+    first = spark.createDataFrame([("a", 1, "A"), ("b", 2, "A"), ("c", 3, "B"),
+                                   ("d", 4, "B"), ("e", 5, "C")], schema)
+    upsert_partitions(spark, first, path, ["k"], ["p"], schema)
+    untouched = sorted(os.listdir(f"{path}/p=C"))
+    updates = spark.createDataFrame([("a", 10, "A"), ("f", 6, "A")], schema)
+    deletes = spark.createDataFrame([("c", 0, "B")], schema)
+    upsert_partitions(spark, updates, path, ["k"], ["p"], schema, deletes=deletes)
+    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).collect())
+    assert got == [("a", 10, "A"), ("b", 2, "A"), ("d", 4, "B"), ("e", 5, "C"), ("f", 6, "A")]
+    assert sorted(os.listdir(f"{path}/p=C")) == untouched
