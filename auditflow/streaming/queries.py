@@ -15,6 +15,8 @@ from auditflow.streaming.audit import (
     read_audit_table, stream_audit_log as audit_log_job,
     stream_parse_audit_lines as parse_job)
 from auditflow.streaming.bursts import read_login_bursts, stream_login_bursts as bursts_job
+from auditflow.streaming.clients import (
+    read_failed_logins_by_client, stream_failed_logins_by_client as clients_job)
 from auditflow.streaming.common import run_to_end
 from auditflow.streaming.counters import (
     read_hourly_counters, stream_counters as counters_job,
@@ -62,6 +64,14 @@ def stream_parse_audit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_audit_table(spark, f"{out}/records")
 
 
+def stream_failed_logins_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored per-client failure totals after streaming the whole request log."""
+    out = new_output_dir(spark, "stream_failed_logins_by_client")
+    run_to_end(clients_job(spark, table_path(tables_dir, "request_log"),
+                           f"{out}/clients", f"{out}/checkpoint"))
+    return read_failed_logins_by_client(spark, f"{out}/clients")
+
+
 def stream_login_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bursts after streaming the whole request log."""
     out = new_output_dir(spark, "stream_login_bursts")

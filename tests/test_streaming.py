@@ -24,6 +24,9 @@ from auditflow.operators.requests import failed_logins, flagged_handled
 from auditflow.sources import read_log_lines, read_process_starts, read_requests, table_path
 from auditflow.streaming.audit import read_audit_table, stream_audit_log, stream_parse_audit_lines
 from auditflow.streaming.bursts import read_login_bursts, stream_login_bursts
+from auditflow.operators.clients import failed_logins_by_client
+from auditflow.streaming.clients import (
+    read_failed_logins_by_client, stream_failed_logins_by_client)
 from auditflow.streaming.common import run_to_end
 from auditflow.streaming.counters import (
     read_hourly_counters, stream_counters, stream_hourly_counters, stream_process_counters)
@@ -116,6 +119,15 @@ def test_stream_parse_audit_lines(spark, scratch, tables):
     assert sorted_rows(read_audit_table(spark, out)) == sorted_rows(batch)
 
 
+def test_stream_failed_logins_by_client(spark, scratch, tables):
+    out, ckpt = f"{scratch}/clients", f"{scratch}/ckpt"
+    run_two_phases(spark, scratch, table_path(tables, "request_log"), "request_id",
+                   lambda src: stream_failed_logins_by_client(spark, src, out, ckpt,
+                                                              max_files_per_trigger=1))
+    batch = failed_logins_by_client(read_requests(spark, table_path(tables, "request_log")))
+    assert sorted_rows(read_failed_logins_by_client(spark, out)) == sorted_rows(batch)
+
+
 def test_stream_login_bursts_revises_runs(spark, scratch, tables):
     state, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
     run_two_phases(spark, scratch, table_path(tables, "request_log"), "request_id",
