@@ -39,7 +39,7 @@ from auditflow.plans.tables import (
     balanced, partition_filter, read_or_empty, upsert_partitions)
 from auditflow.schema import BURSTS
 from auditflow.sources import stream_requests
-from auditflow.sources.fs import exists
+from auditflow.sources.fs import delete_own, exists
 from auditflow.streaming.common import start
 
 POINTS = StructType([
@@ -141,7 +141,14 @@ def stream_login_bursts(spark: SparkSession, source: str, state_path: str,
     failures = failed_logins(requests)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        revise_runs(spark, batch, f"{state_path}/points", f"{state_path}/runs", gap_seconds)
+        # The micro-batch belongs to the stream's own session, where adaptive
+        # execution is off.  Staging it and reading it back with the caller's
+        # session lets the joins, scans and writes below plan adaptively.
+        staged = f"{state_path}/_batch-{batch_id}"
+        batch.write.mode("overwrite").parquet(staged)
+        new = spark.read.schema(batch.schema).parquet(staged)
+        revise_runs(spark, new, f"{state_path}/points", f"{state_path}/runs", gap_seconds)
+        delete_own(spark, staged)
 
     writer = failures.writeStream.outputMode("append").foreachBatch(deliver)
     return start(writer, checkpoint, trigger)
