@@ -85,3 +85,25 @@ def test_any_split_gives_the_batch_answer(spark, scratch):
         got_runs = spark.read.parquet(f"{base}/bursts/runs").where("attempts >= 20").select(
             "client_ip", "burst_start", "burst_end", "attempts")
         assert sorted_rows(got_runs) == want_runs
+
+
+def test_replay_partitions_restores_the_setting(spark):
+    from auditflow.streaming.common import SHUFFLE_PARTITIONS, replay_partitions
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, "1000")
+    try:
+        with replay_partitions(spark):
+            lowered = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        assert lowered == min(1000, spark.sparkContext.defaultParallelism)
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "1000"
+        try:
+            with replay_partitions(spark):
+                raise RuntimeError("stop")
+        except RuntimeError:
+            pass
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "1000"
+        spark.conf.set(SHUFFLE_PARTITIONS, "2")
+        with replay_partitions(spark):
+            assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
