@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.llm.pieces import PieceCache, piece_groups, tokenizer_file, utf8_values
+from auditflow.llm.workers import map_batches
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -229,7 +230,7 @@ def encode(documents: DataFrame, tokenizer: str = WORD_BPE, id_col: str = "doc_i
                 done, parts = done + len(parts) - 1, parts[-1:]
             yield _encoded(names, done, parts)
 
-    return rows.mapInArrow(run, f"{_ddl(rows, id_col)}, ids binary, n_tokens bigint")
+    return map_batches(rows, run, f"{_ddl(rows, id_col)}, ids binary, n_tokens bigint")
 
 
 def _encoded(names: pa.Array, start: int, parts: list[list[bytes]]) -> pa.RecordBatch:
@@ -253,8 +254,8 @@ def decode(encoded: DataFrame, tokenizer: str = WORD_BPE, id_col: str = "doc_id"
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.string())],
                                       ["id", "ids", "n_tokens", "decoded"])
 
-    return rows.mapInArrow(
-        run, f"{_ddl(rows, id_col)}, ids binary, n_tokens bigint, decoded string")
+    return map_batches(
+        rows, run, f"{_ddl(rows, id_col)}, ids binary, n_tokens bigint, decoded string")
 
 
 def _ddl(rows: DataFrame, id_col: str) -> str:

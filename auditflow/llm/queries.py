@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.llm import bpe, token_counts
-from auditflow.llm.workers import ship_package
+from auditflow.llm import (
+    bpe, decontamination, exact_dedup, html_text, simhash, token_counts, toxicity)
 from auditflow.sources.files import table_path
 
 TOKEN_LIMIT = 2048
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -36,3 +35,40 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one context."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents")).withColumn(
         "over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which of the documents of equal text stays."""
+    found = exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size",
+                        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+                        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+                        "component_id")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score, decision and evidence of every document."""
+    labels = _table(spark, tables_dir, "labels").where(~toxicity.held_out())
+    scored = toxicity.toxicity_scores(_table(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+                         "evidence")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every stored page."""
+    pages = _table(spark, tables_dir, "pages")
+    return html_text.extract_text(pages, carried=["url"]).withColumn(
+        "n_chars", F.char_length("text").cast("bigint"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or rearranged."""
+    return decontamination.benchmark_matches(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.llm.pieces import PieceCache, piece_groups, tokenizer_file, utf8_values
+from auditflow.llm.workers import map_batches
 
 WORD_BPE = "word_bpe_49k.json"
 BATCH_BYTES = 1 << 20
@@ -86,5 +87,5 @@ def count_tokens(documents: DataFrame, tokenizer: str = WORD_BPE, id_col: str =
             yield pa.record_batch([batch.column(0), pa.array(sizes), pa.array(tokens)],
                                   ["id", "n_bytes", "n_tokens"])
 
-    return rows.mapInArrow(
-        run, f"`{id_col}` {dict(rows.dtypes)[id_col]}, n_bytes bigint, n_tokens bigint")
+    return map_batches(
+        rows, run, f"`{id_col}` {dict(rows.dtypes)[id_col]}, n_bytes bigint, n_tokens bigint")

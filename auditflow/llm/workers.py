@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _shipped: set[str] = set()
 
@@ -25,3 +26,9 @@ def ship_package(spark: SparkSession) -> None:
                                   "zip", package.parent, package.name)
     context.addPyFile(archive)
     _shipped.add(context.applicationId)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for functions of this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
