@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.llm import (
-    bpe, decontamination, exact_dedup, html_text, simhash, token_counts, toxicity)
+    bpe, decontamination, exact_dedup, html_text, sentence_spans, simhash, token_counts, toxicity,
+    training_order)
+from auditflow.session import new_output_dir
 from auditflow.sources.files import table_path
 
 TOKEN_LIMIT = 2048
+END_OF_TEXT = 49407  # in the word-level BPE file
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +75,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or rearranged."""
     return decontamination.benchmark_matches(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold."""
+    return sentence_spans.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def training_order_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents, write them in training order and list every sequence."""
+    encoded = bpe.encode(_table(spark, tables_dir, "documents"))
+    return training_order.write_training_order(
+        training_order.packed_sequences(encoded, END_OF_TEXT),
+        new_output_dir(spark, "training-order"))
