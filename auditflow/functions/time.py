@@ -17,7 +17,8 @@ def seconds_between(start: str, end: str) -> Column:
     """``end - start`` in seconds as a double, exact to the microsecond."""
     interval = f"({end} - {start})"
     return F.expr(
-        f"CAST(extract(DAY FROM {interval}) * 86400 + extract(HOUR FROM {interval}) * 3600"
+        f"CAST(CAST(extract(DAY FROM {interval}) AS BIGINT) * 86400"
+        f" + extract(HOUR FROM {interval}) * 3600"
         f" + extract(MINUTE FROM {interval}) * 60 + extract(SECOND FROM {interval})"
         " AS DOUBLE)")
 

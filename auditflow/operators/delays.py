@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.routes import is_valid
-from auditflow.functions.time import seconds_between
+from auditflow.functions.time import day_of, seconds_between
 from auditflow.operators.requests import one_per_request
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -35,3 +35,17 @@ def approx_arrival_delay_quantiles(requests: DataFrame,
                     .alias("z"), "requests")
             .select(F.col("z.q").alias("q"), "requests",
                     F.col("z.e").alias("delay_estimate")))
+
+
+def late_arrivals_by_node(requests: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Requests that arrived late, per node and day of the request.
+
+    One row per (node, day) with a late request: node, day, requests and
+    late_requests.  Copies of a request count once.
+    """
+    late = F.when(seconds_between("ts", "received_at") > late_after_seconds, 1).otherwise(0)
+    once = one_per_request(requests.where(F.col("ts").isNotNull()).select(
+        "request_id", "node", day_of("ts").alias("day"), late.alias("late")))
+    return (once.groupBy("node", "day")
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("late").alias("late_requests"))
+            .where(F.col("late_requests") > 0))

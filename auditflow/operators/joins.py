@@ -1,33 +1,18 @@
-"""Joins against small dimension tables, broadcast only behind a size check."""
+"""Lookups in dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def mark_known(df: DataFrame, keys: DataFrame, key: str, out: str,
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def mark_known(df: DataFrame, keys: DataFrame, key: str, out: str) -> DataFrame:
     """Add boolean ``out``: does ``df.key`` equal some value in ``keys``?
 
-    The distinct keys are broadcast when they pass the size check, else the
-    planner's shuffle join is used.  Null keys are never known.
+    The planner picks the join by the size of the distinct keys in bytes.
+    Null keys are never known.
     """
     known = keys.where(F.col(key).isNotNull()).select(key).distinct() \
         .withColumn(out, F.lit(True))
-    if fits_broadcast(known, max_rows):
-        known = F.broadcast(known)
     return (df.join(known, on=key, how="left")
               .withColumn(out, F.coalesce(F.col(out), F.lit(False))))

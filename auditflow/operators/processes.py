@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.operators.counters import counter_columns, zero
-from auditflow.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast
 from auditflow.operators.requests import flagged_handled
 
 # Range-join bucket: lifetimes are cut into calendar days so a request joins
@@ -33,26 +32,23 @@ def process_lifetimes(process_starts: DataFrame) -> DataFrame:
 
 
 def assign_to_processes(requests: DataFrame, lifetimes: DataFrame,
-                        last_ts: Column | None = None,
-                        max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                        last_ts: Column | None = None) -> DataFrame:
     """Join each request to the process that served it (inner join).
 
-    The lifetimes table is normally tiny (a few hundred rows) and is then
-    broadcast, making the join a hash lookup on ``node`` plus a range check.
-    When it fails the size check, both sides are keyed by (node, day) and
-    joined with a shuffle: each lifetime is repeated once per day it covers,
-    with still-running lifetimes ending at ``last_ts``.
+    With ``last_ts``, the time of the last request, both sides are keyed by
+    (node, day): each lifetime is repeated once per day it covers, so a
+    request meets only the few lifetimes of its day.  A stream has no last
+    request; there the join is on the node alone.  The planner picks the join
+    by the size of the lifetimes in bytes.
     """
     in_range = ((F.col("r.ts") >= F.col("p.started_at"))
                 & (F.col("p.ended_at").isNull() | (F.col("r.ts") < F.col("p.ended_at"))))
-    if fits_broadcast(lifetimes, max_broadcast_rows):
+    if last_ts is None:
         joined = requests.alias("r").join(
-            F.broadcast(lifetimes.alias("p")),
-            (F.col("r.node") == F.col("p.node")) & in_range, "inner")
+            lifetimes.alias("p"), (F.col("r.node") == F.col("p.node")) & in_range, "inner")
     else:
-        if last_ts is None:
-            raise ValueError("last_ts is needed to bound still-running lifetimes")
-        end = F.coalesce(F.col("ended_at"), last_ts)
+        # A process that started after the last request covers its own day only.
+        end = F.greatest("started_at", F.coalesce(F.col("ended_at"), last_ts))
         days = lifetimes.withColumn(_BUCKET, F.explode(F.sequence(
             F.col("started_at").cast("date"), end.cast("date"))))
         keyed = requests.withColumn(_BUCKET, F.col("ts").cast("date"))
@@ -63,13 +59,12 @@ def assign_to_processes(requests: DataFrame, lifetimes: DataFrame,
     return joined.select("r.*", F.col("p.start_id").alias("start_id"))
 
 
-def per_process_counters(requests: DataFrame, process_starts: DataFrame,
-                         max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def per_process_counters(requests: DataFrame, process_starts: DataFrame) -> DataFrame:
     """Counters each process held over its lifetime, zeros included."""
     lifetimes = process_lifetimes(process_starts)
     handled = flagged_handled(requests, "ts", "node")
-    last_ts = handled.select(F.max("ts")).scalar()
-    assigned = assign_to_processes(handled, lifetimes, last_ts, max_broadcast_rows)
+    last_ts = requests.select(F.max("ts")).scalar()
+    assigned = assign_to_processes(handled, lifetimes, last_ts)
     counted = assigned.groupBy("start_id").agg(*counter_columns())
     return with_all_processes(counted, lifetimes)
 

@@ -5,9 +5,9 @@ A process writes a traceback as consecutive lines: the header
 unindented line naming the exception.  Lines of one process are ordered by
 ``line_id``.  A line belongs to a traceback when the closest unindented line
 before it on the same node is a header: indented lines are its frames, the
-first unindented line after the header is its error line.  A header that is
-followed directly by another unindented header has no error line (the
-traceback was cut off).
+first unindented line after the header is its error line.  An empty line, a
+line that opens with a log level or another header there means that the
+traceback was cut off; it has no error line then.
 
 Finding "the closest unindented line before" is an ordered scan per node.
 Lines are bucketed by ``line_id`` so a busy node is spread over many tasks
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.functions.loglines import TRACEBACK_HEADER
+from auditflow.functions.loglines import OTHER_LEVEL, TRACEBACK_HEADER, log_level
 from auditflow.functions.text import strip_trailing
 from auditflow.operators.requests import one_per_key
 from auditflow.operators.scan import running_max_with_carry
@@ -37,14 +37,17 @@ def group_tracebacks(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> Data
     """
     # One shuffle by (node, bucket): de-duplication and the bucket scans
     # group by keys that include both, so they reuse this partitioning.
-    text = strip_trailing(F.col("line"))
+    # Lines that open with a log level are never part of a traceback, so
+    # their text stays behind.
+    text = F.when(log_level(F.col("line")) == OTHER_LEVEL, strip_trailing(F.col("line")))
     bucket = F.floor(F.col("line_id") / F.lit(bucket_lines)).cast("long")
     keyed = (lines.select("line_id", "node", "shipped_at", text.alias("text"),
                           bucket.alias("_b"))
              .repartition("node", "_b"))
     marked = (one_per_key(keyed, "line_id")
-              .withColumn("_indented", F.col("text").rlike(r"\A[ \t]"))
-              .withColumn("_header", F.col("text") == F.lit(TRACEBACK_HEADER)))
+              .withColumn("_indented", F.coalesce(F.col("text").rlike(r"\A[ \t]"), F.lit(False)))
+              .withColumn("_header", F.coalesce(F.col("text") == TRACEBACK_HEADER, F.lit(False)))
+              .withColumn("_other", F.coalesce("text", F.lit("")) == ""))
     anchor = F.when(~F.col("_indented"),
                     F.struct(F.col("line_id").alias("id"), F.col("_header").alias("is_header")))
     scanned = running_max_with_carry(marked, ["node"], "_b", ["line_id"], anchor,
@@ -54,7 +57,7 @@ def group_tracebacks(lines: DataFrame, bucket_lines: int = BUCKET_LINES) -> Data
               .agg(F.count(F.lit(1)).alias("frames"),
                    F.min_by("text", "line_id").alias("first_frame"),
                    F.max_by("text", "line_id").alias("last_frame")))
-    errors = (owned.where(~F.col("_indented") & ~F.col("_header"))
+    errors = (owned.where(~F.col("_indented") & ~F.col("_header") & ~F.col("_other"))
               .select(F.col("_anchor.id").alias("header_id"),
                       F.col("text").alias("error_line"),
                       F.col("shipped_at").alias("error_ts")))

@@ -20,7 +20,8 @@ from auditflow.operators.counters import counter_columns
 from auditflow.operators.requests import (
     failed_logins, flagged_handled, invalid_requests, one_per_request, valid_requests)
 from auditflow.plans.tables import (
-    balanced, overwrite, partition_filter, read_or_empty, upsert_partitions)
+    balanced, latest_rows, next_version, overwrite, partition_filter, read_or_empty,
+    write_version)
 from auditflow.schema import AUDIT_RECORDS, DAILY_COUNTERS, REQUEST_LOG
 from auditflow.sources.fs import data_files
 
@@ -104,7 +105,7 @@ def ingest_request_log(spark: SparkSession, requests: DataFrame, table_path: str
     overwrite(invalid_requests(requests), quarantine_path)
     clean = one_per_request(valid_requests(requests)).withColumn("day", day_of("ts"))
     overwrite(balanced(clean, ["day"]), table_path, ["day"])
-    return spark.read.parquet(table_path).select(*REQUEST_COLUMNS)
+    return spark.read.schema(REQUEST_LOG).parquet(table_path)
 
 
 # The ledger of counted requests behind the daily table: one row per handled
@@ -125,7 +126,7 @@ def update_daily_counters(spark: SparkSession, requests: DataFrame,
     often it is delivered: the ledger keeps the request_ids already counted
     per day, and since the copies of a request share its ``ts``, a copy can
     only collide within its own day.  Only the days that gain new requests
-    are recounted and rewritten; copies of counted requests change nothing.
+    are recounted and written; copies of counted requests change nothing.
 
     The daily table is written before the ledger grows.  If the job stops
     in between, a rerun finds the same new requests, recounts the same days
@@ -142,16 +143,12 @@ def update_daily_counters(spark: SparkSession, requests: DataFrame,
     fresh = batch.join(ledger.where(partition_filter(batch_days, ["day"])),
                        on=["day", "request_id"], how="left_anti").persist()
     recounted = (ledger.where(partition_filter(fresh, ["day"])).unionByName(fresh)
-                 .groupBy("day").agg(*counter_columns())
-                 .withColumn("month", F.trunc("day", "month")))
-    stored = StructType(DAILY_COUNTERS.fields + [StructField("month", DateType())])
-    upsert_partitions(spark, recounted, daily_path, ["day"], ["month"], stored)
+                 .groupBy("day").agg(*counter_columns()))
+    write_version(recounted, daily_path, next_version(spark, daily_path))
     balanced(fresh, ["day"]).write.mode("append").partitionBy("day").parquet(ledger_path)
     fresh.unpersist()
     return read_daily_counters(spark, daily_path)
 
 
 def read_daily_counters(spark: SparkSession, daily_path: str) -> DataFrame:
-    stored = StructType(DAILY_COUNTERS.fields + [StructField("month", DateType())])
-    return read_or_empty(spark, daily_path, stored).select(
-        *[field.name for field in DAILY_COUNTERS.fields])
+    return latest_rows(spark, daily_path, DAILY_COUNTERS, ["day"])

@@ -118,6 +118,11 @@ def approx_arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> Data
     return delays.approx_arrival_delay_quantiles(_requests(spark, tables_dir))
 
 
+def late_arrivals_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that reached the log store over an hour late, per node and day."""
+    return delays.late_arrivals_by_node(_requests(spark, tables_dir))
+
+
 def login_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of at least 20 failed logins, at most 300 s apart."""
     return bursts.login_bursts(_requests(spark, tables_dir))

@@ -20,7 +20,8 @@ WITH lines AS (
   FROM owned WHERE indented GROUP BY header_id
 ), errors AS (
   SELECT header_id, text AS error_line, shipped_at AS error_ts
-  FROM owned WHERE NOT indented AND NOT header
+  FROM owned WHERE NOT indented AND NOT header AND text <> ''
+    AND NOT regexp_matches(text, '^(DEBUG|INFO|WARNING|ERROR|CRITICAL):')
 )
 SELECT h.node, h.line_id, h.shipped_at AS ts, CAST(coalesce(f.frames, 0) AS BIGINT) AS frames,
        f.first_frame, f.last_frame, e.error_line,

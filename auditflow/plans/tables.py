@@ -1,21 +1,18 @@
-"""Stored tables: overwrite, append, and partition-wise upsert in Parquet.
+"""Stored tables: overwrite, append, and versioned updates in Parquet.
 
-Without a table format that supports MERGE, an upsert rewrites only the
-partitions it touches: the new rows of those partitions are computed from
-the old ones and the updates, staged in a fresh folder (which also cuts the
-lineage to the files about to be replaced), and then swapped in with a
-dynamic partition overwrite.  Untouched partitions are never rewritten.
+Without a table format that supports MERGE, an updated table is a folder of
+versions: each run or micro-batch writes only the rows it changed, under its
+own version, and readers take the newest row of every key.  No stored file
+is ever rewritten, so a job can stop at any moment without losing rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from auditflow.sources.fs import delete_own, exists
+from auditflow.sources.fs import exists
 
 
 def balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -64,60 +61,56 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
-def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
-                      keys: list[str], partition_by: list[str],
-                      schema: StructType, deletes: DataFrame | None = None) -> None:
-    """Insert or replace rows of ``updates`` by ``keys`` in a stored table.
+def _versioned(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("removed", BooleanType()),
+                                       StructField("version", LongType())])
 
-    ``schema`` is the stored table's schema, partition columns included.
-    ``deletes`` optionally lists further rows to remove, by ``keys`` plus
-    the partition columns.  Only partitions that ``updates`` or
-    ``deletes`` touch are rewritten.
-    """
-    columns = [field.name for field in schema.fields]
-    if not exists(spark, path):
-        # Nothing stored yet: the updates are the table.
-        balanced(updates.select(*columns), partition_by).write.mode("overwrite") \
-            .partitionBy(*partition_by).parquet(path)
-        return
-    # Used three times below (partitions, keys, rows): computed once.
-    updates = updates.select(*columns).persist()
-    touched = updates.select(*partition_by)
-    removed = updates.select(*keys)
-    if deletes is not None:
-        touched = touched.unionByName(deletes.select(*partition_by))
-        removed = removed.unionByName(deletes.select(*keys))
-    current = read_or_empty(spark, path, schema)
-    kept = (current.where(partition_filter(touched, partition_by))
-            .join(removed.distinct(), on=keys, how="left_anti"))
-    _replace_partitions(spark, kept.unionByName(updates), path, partition_by, schema)
-    updates.unpersist()
-
-
-def _replace_partitions(spark: SparkSession, rows: DataFrame, path: str,
-                        partition_by: list[str], schema: StructType) -> None:
-    """Replace the partitions of ``path`` that ``rows`` covers with ``rows``.
-
-    The rows are staged in a fresh folder first, which also cuts their
-    lineage to the files about to be replaced, then swapped in with a
-    dynamic partition overwrite.
+
+def write_version(rows: DataFrame, path: str, version: int,
+                  removed: DataFrame | None = None) -> None:
+    """Store the rows that one run or micro-batch adds, changes or removes.
+
+    ``removed`` lists rows to take out; its missing columns become null.
+    Earlier versions stay as they are, so a run that stops half-way loses
+    nothing, and repeating it replaces its own version only.
     """
-    parent, _, name = path.rstrip("/").rpartition("/")
-    staged = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
-    balanced(rows, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
-    (spark.read.schema(schema).parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    delete_own(spark, staged)
+    rows = rows.withColumn("removed", F.lit(False))
+    if removed is not None:
+        rows = rows.unionByName(removed.withColumn("removed", F.lit(True)),
+                                allowMissingColumns=True)
+    rows.write.mode("overwrite").parquet(f"{path}/version={version}")
 
 
-def compact_partitions(spark: SparkSession, path: str, partitions: DataFrame,
-                       partition_by: list[str], schema: StructType) -> None:
-    """Rewrite the listed partitions of an append-only table as few files.
+def next_version(spark: SparkSession, path: str) -> int:
+    """The version after the last one stored."""
+    last = read_or_empty(spark, path, _versioned(StructType())).agg(F.max("version")).first()[0]
+    return 0 if last is None else last + 1
 
-    ``partitions`` lists partition values.  Exact repeats of a row, which a
-    replayed append can leave, are dropped on the way.
+
+def latest_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                before: int | None = None, where: Column | None = None) -> DataFrame:
+    """The newest row of every key, without removed ones.
+
+    ``before`` leaves out that version and later ones.  ``where`` reaches the
+    scan; it must hold for the newest row of a key whenever it holds for an
+    older one.
+    """
+    stored = read_or_empty(spark, path, _versioned(schema))
+    if before is not None:
+        stored = stored.where(F.col("version") < before)
+    if where is not None:
+        stored = stored.where(where)
+    names = [field.name for field in schema.fields]
+    newest = stored.groupBy(*[F.col(key).alias(f"_{key}") for key in keys]).agg(
+        F.max_by(F.struct(*names, "removed"), "version").alias("row"))
+    return newest.where(~F.col("row.removed")).select(*[f"row.{name}" for name in names])
+
+
+def copy_latest(spark: SparkSession, path: str, target: str, schema: StructType,
+                keys: list[str]) -> None:
+    """Write the current rows of a table with many versions as a new table.
+
+    The last version number is kept, so later runs go on from there.
     """
-    rows = (spark.read.schema(schema).parquet(path)
-            .where(partition_filter(partitions, partition_by)).distinct())
-    _replace_partitions(spark, rows, path, partition_by, schema)
+    version = max(next_version(spark, path) - 1, 0)
+    write_version(latest_rows(spark, path, schema, keys), target, version)

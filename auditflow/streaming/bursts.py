@@ -5,8 +5,8 @@ stored result must be revisable.  The job keeps two stored tables:
 
 * ``points``: every failed login seen, once per request_id, partitioned by
   day of its time;
-* ``runs``: every run of each client (bursts of any size), partitioned by
-  the day its last failure fell on.
+* ``runs``: every run of each client (bursts of any size), as versions: each
+  micro-batch stores the runs it changed and marks those that are gone.
 
 For each micro-batch of new failures, only the runs a new failure can
 touch are recomputed: a failure at ``t`` can only change runs that reach
@@ -14,17 +14,15 @@ within ``gap`` of ``t``.  Those runs' points plus the new ones are
 re-sessionized with the same skew-safe operator as the batch job, and the
 results replace the touched runs.  Runs further away are provably
 unaffected (distinct runs are more than ``gap`` apart), so no stale run is
-left behind.  A run a new failure at ``t`` can reach ends at or after
-``t - gap``, so only the run partitions from that day on are read, and a
-batch of recent failures rewrites only recent days.  Every step reads the stored tables and de-duplicates by
-request_id, which makes a replayed micro-batch give the same tables.
+left behind.  A replayed micro-batch reads the versions before its own and
+de-duplicates failures by request_id, so it gives the same tables.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -36,7 +34,7 @@ from auditflow.operators.bursts import (
     failure_runs)
 from auditflow.operators.requests import failed_logins
 from auditflow.plans.tables import (
-    balanced, partition_filter, read_or_empty, upsert_partitions)
+    balanced, latest_rows, next_version, partition_filter, write_version)
 from auditflow.schema import BURSTS
 from auditflow.sources import stream_requests
 from auditflow.sources.fs import delete_own, exists
@@ -49,7 +47,7 @@ POINTS = StructType([
     StructField("day", DateType()),
 ])
 
-RUNS = StructType(BURSTS.fields + [StructField("end_day", DateType())])
+RUN_KEYS = ["client_ip", "burst_start"]
 
 
 def _time_bucket(ts_expr: str, width: int):
@@ -57,8 +55,13 @@ def _time_bucket(ts_expr: str, width: int):
     return F.floor(epoch / F.lit(width)).cast("long")
 
 
-def _touched_runs(spark: SparkSession, new: DataFrame, low, high, points_path: str,
-                  runs_path: str, gap_seconds: int, width: int):
+def _literal(ts: datetime) -> Column:
+    """A time without a zone; Python datetimes would be read in the session's zone."""
+    return F.expr(f"TIMESTAMP_NTZ'{ts.isoformat(sep=' ')}'")
+
+
+def _touched_runs(spark: SparkSession, new: DataFrame, low: datetime, high: datetime,
+                  points_path: str, runs_path: str, version: int, gap_seconds: int, width: int):
     """Stored runs within ``gap`` of a new failure, and the points to redo.
 
     Returns (touched runs, region): the region holds the touched runs'
@@ -67,12 +70,12 @@ def _touched_runs(spark: SparkSession, new: DataFrame, low, high, points_path: s
     # Runs a new failure can touch, matched on (client, time bucket) so a
     # busy client's runs and failures are never paired all against all.
     # Literal time bounds let the Parquet scan skip row groups of runs that
-    # end too early or start too late to meet any new failure.
+    # end too early or start too late to meet any new failure.  A run only
+    # ever grows, so its newest version passes whenever an older one does.
     slack = timedelta(seconds=int(gap_seconds))
-    runs = (read_or_empty(spark, runs_path, RUNS)
-            .where(F.col("end_day") >= F.lit((low - slack).date()))
-            .where((F.col("burst_end") >= F.lit(low - slack))
-                   & (F.col("burst_start") <= F.lit(high + slack))))
+    runs = latest_rows(spark, runs_path, BURSTS, RUN_KEYS, before=version,
+                       where=(F.col("burst_end") >= _literal(low - slack))
+                       & (F.col("burst_start") <= _literal(high + slack)))
     reach = runs.withColumn("_tb", F.explode(F.sequence(
         _time_bucket(f"burst_start - INTERVAL {int(gap_seconds)} SECONDS", width),
         _time_bucket(f"burst_end + INTERVAL {int(gap_seconds)} SECONDS", width))))
@@ -82,7 +85,7 @@ def _touched_runs(spark: SparkSession, new: DataFrame, low, high, points_path: s
     touched = (reach.alias("r").join(
         probes.alias("p"),
         (F.col("r.client_ip") == F.col("p.client_ip")) & (F.col("r._tb") == F.col("p._tb")) & near)
-        .select("r.client_ip", "r.burst_start", "r.burst_end", "r.end_day")
+        .select("r.client_ip", "r.burst_start", "r.burst_end")
         .distinct().persist())
 
     # Points of the touched runs, read only from the days those runs cover.
@@ -90,11 +93,11 @@ def _touched_runs(spark: SparkSession, new: DataFrame, low, high, points_path: s
                                                 F.col("burst_end").cast("date"))).alias("day"))
             .unionByName(new.select("day")).distinct())
     stored = spark.read.schema(POINTS).parquet(points_path).where(partition_filter(days, ["day"]))
-    span_keys = touched.withColumn("day", F.explode(F.sequence(
-        F.col("burst_start").cast("date"), F.col("burst_end").cast("date"))))
-    in_span = (stored.alias("s").join(
-        span_keys.alias("t"),
-        (F.col("s.client_ip") == F.col("t.client_ip")) & (F.col("s.day") == F.col("t.day"))
+    spans = touched.withColumn("_tb", F.explode(F.sequence(
+        _time_bucket("burst_start", width), _time_bucket("burst_end", width))))
+    in_span = (stored.withColumn("_tb", _time_bucket("ts", width)).alias("s").join(
+        spans.alias("t"),
+        (F.col("s.client_ip") == F.col("t.client_ip")) & (F.col("s._tb") == F.col("t._tb"))
         & F.col("s.ts").between(F.col("t.burst_start"), F.col("t.burst_end")), "left_semi"))
     region = (in_span.select("request_id", "client_ip", "ts")
               .unionByName(new.select("request_id", "client_ip", "ts")))
@@ -102,8 +105,13 @@ def _touched_runs(spark: SparkSession, new: DataFrame, low, high, points_path: s
 
 
 def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
-                runs_path: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> None:
-    """Fold new failures (request_id, client_ip, ts) into the stored runs."""
+                runs_path: str, gap_seconds: int = DEFAULT_GAP_SECONDS,
+                version: int | None = None) -> None:
+    """Fold new failures (request_id, client_ip, ts) into the stored runs.
+
+    ``version`` numbers the change; by default it follows the last one.
+    """
+    version = next_version(spark, runs_path) if version is None else version
     width = max(int(gap_seconds), MIN_BUCKET_SECONDS)
     new = new_failures.select("request_id", "client_ip", "ts",
                               F.col("ts").cast("date").alias("day")).persist()
@@ -117,11 +125,11 @@ def revise_runs(spark: SparkSession, new_failures: DataFrame, points_path: str,
     region = new.select("request_id", "client_ip", "ts")
     if exists(spark, runs_path):
         touched, region = _touched_runs(spark, new, low, high, points_path, runs_path,
-                                        gap_seconds, width)
-    revised = (failure_runs(region, gap_seconds)
-               .withColumn("end_day", F.col("burst_end").cast("date")))
-    upsert_partitions(spark, revised, runs_path, ["client_ip", "burst_start"],
-                      ["end_day"], RUNS, deletes=touched)
+                                        version, gap_seconds, width)
+    revised = failure_runs(region, gap_seconds).persist()
+    gone = None if touched is None else touched.join(revised, RUN_KEYS, "left_anti")
+    write_version(revised, runs_path, version, removed=gone)
+    revised.unpersist()
     if touched is not None:
         touched.unpersist()
     new.unpersist()
@@ -147,7 +155,8 @@ def stream_login_bursts(spark: SparkSession, source: str, state_path: str,
         staged = f"{state_path}/_batch-{batch_id}"
         batch.write.mode("overwrite").parquet(staged)
         new = spark.read.schema(batch.schema).parquet(staged)
-        revise_runs(spark, new, f"{state_path}/points", f"{state_path}/runs", gap_seconds)
+        revise_runs(spark, new, f"{state_path}/points", f"{state_path}/runs", gap_seconds,
+                    batch_id)
         delete_own(spark, staged)
 
     writer = failures.writeStream.outputMode("append").foreachBatch(deliver)
@@ -157,6 +166,5 @@ def stream_login_bursts(spark: SparkSession, source: str, state_path: str,
 def read_login_bursts(spark: SparkSession, state_path: str,
                       min_attempts: int = DEFAULT_MIN_ATTEMPTS) -> DataFrame:
     """Stored bursts with at least ``min_attempts`` failures."""
-    runs = read_or_empty(spark, f"{state_path}/runs", RUNS)
-    return runs.where(F.col("attempts") >= min_attempts).select(
-        *[field.name for field in BURSTS.fields])
+    runs = latest_rows(spark, f"{state_path}/runs", BURSTS, RUN_KEYS)
+    return runs.where(F.col("attempts") >= min_attempts)

@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType)
+    LongType, StringType, StructField, StructType, TimestampNTZType)
 
 from auditflow.operators.requests import failed_logins
-from auditflow.plans.tables import upsert_partitions
+from auditflow.plans.tables import latest_rows, write_version
 from auditflow.sources import stream_requests
 from auditflow.streaming.common import start
 
-# The stored table is split into hash buckets of the client string, so an
-# upsert rewrites only the buckets of clients a micro-batch changed.
-CLIENT_BUCKETS = 64
-
 STORED = StructType([
     StructField("client_ip", StringType()),
     StructField("failures", LongType()),
     StructField("first_ts", TimestampNTZType()),
     StructField("last_ts", TimestampNTZType()),
-    StructField("client_bucket", IntegerType()),
 ])
 
 
@@ -33,8 +28,8 @@ def stream_failed_logins_by_client(spark: SparkSession, source: str, table_path:
 
     Failed logins are de-duplicated by request_id in state; the per-client
     aggregate (partial before its shuffle, so a busy client is cheap) runs
-    in update mode, and each micro-batch's changed clients replace their
-    stored rows.
+    in update mode, and each micro-batch stores the clients it changed as a
+    version of its own.
     """
     failures = failed_logins(stream_requests(spark, source, max_files_per_trigger))
     per_client = failures.groupBy("client_ip").agg(
@@ -43,13 +38,11 @@ def stream_failed_logins_by_client(spark: SparkSession, source: str, table_path:
         F.max("ts").alias("last_ts"))
 
     def deliver(changed: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("client_ip"), F.lit(CLIENT_BUCKETS)).cast("int")
-        upsert_partitions(spark, changed.withColumn("client_bucket", bucket), table_path,
-                          ["client_ip"], ["client_bucket"], STORED)
+        write_version(changed, table_path, batch_id)
 
     writer = per_client.writeStream.outputMode("update").foreachBatch(deliver)
     return start(writer, checkpoint, trigger)
 
 
 def read_failed_logins_by_client(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(STORED).parquet(table_path).drop("client_bucket")
+    return latest_rows(spark, table_path, STORED, ["client_ip"])

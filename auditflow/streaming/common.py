@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def start(writer: DataStreamWriter, checkpoint: str,
           trigger: dict | None = None) -> StreamingQuery:
@@ -29,25 +23,3 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-@contextmanager
-def replay_partitions(spark: SparkSession) -> Iterator[None]:
-    """Run a fresh streaming replay with at most one state partition per core.
-
-    A new checkpoint fixes its number of state store partitions from
-    ``spark.sql.shuffle.partitions`` at the first micro-batch, and every
-    micro-batch opens and commits each of them.  For a replay that runs to
-    completion on a fresh checkpoint, more partitions than cores only adds
-    that fixed cost, so the setting is lowered to the cluster's default
-    parallelism for the duration of the run (never raised) and restored
-    afterwards.
-    """
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    cores = spark.sparkContext.defaultParallelism
-    lowered = min(int(previous), max(int(cores), 1))
-    spark.conf.set(SHUFFLE_PARTITIONS, str(lowered))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)

@@ -83,3 +83,22 @@ def test_runs_cover_every_failure(spark, sf001):
     failures = failed_logins(requests)
     runs = failure_runs(failures, 300)
     assert runs.agg({"attempts": "sum"}).collect()[0][0] == failures.count()
+
+
+def test_times_far_from_1970(spark):
+    # Made-up failures after 2038.
+    rows = [(i, t("2039-05-01 10:00:00") + timedelta(seconds=i), "POST", "/login", "10.0.0.1")
+            for i in range(20)]
+    assert sorted_rows(login_bursts(requests_df(spark, rows))) == [
+        ("10.0.0.1", t("2039-05-01 10:00:00"), t("2039-05-01 10:00:19"), 20)]
+
+
+def test_delay_of_seventy_years(spark):
+    from auditflow.operators.delays import late_arrivals_by_node
+    # Made-up requests: one late by decades, one by exactly an hour, one repeated.
+    rows = [(1, t("1950-01-01 00:00:00"), "GET", "/healthcheck", None, "a", t("2024-01-01 00:00:00")),
+            (2, t("2024-01-01 00:00:00"), "GET", None, None, "a", t("2024-01-01 01:00:00")),
+            (3, t("2024-01-01 00:00:00"), "GET", "/x", None, "b", t("2024-01-01 01:00:01")),
+            (3, t("2024-01-01 00:00:00"), "GET", "/x", None, "b", t("2024-01-01 01:00:01"))]
+    assert sorted_rows(late_arrivals_by_node(requests_df(spark, rows))) == [
+        ("a", t("1950-01-01 00:00:00").date(), 1, 1), ("b", t("2024-01-01 00:00:00").date(), 1, 1)]

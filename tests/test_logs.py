@@ -108,3 +108,15 @@ def test_tracebacks(spark):
         7: (0, None, None, None, None),
         8: (1, "  File \"x\", line 1", "  File \"x\", line 1", "ValueError: boom", "ValueError"),
     }
+
+
+def test_cut_off_traceback_has_no_error_line(spark):
+    # Made-up log: the first traceback is cut off before its error line.
+    lines = ["Traceback (most recent call last):", '  File "a.py", line 1, in f',
+             'INFO:     10.0.0.1:1 - "GET /healthcheck HTTP/1.1" 200',
+             "Traceback (most recent call last):", '  File "b.py", line 2, in g', "ValueError: x"]
+    df = spark.createDataFrame([(i, "api-1", datetime(2024, 1, 1), line)
+                                for i, line in enumerate(lines)],
+                               "line_id bigint, node string, shipped_at timestamp_ntz, line string")
+    got = {r.line_id: (r.frames, r.error_line) for r in group_tracebacks(df).collect()}
+    assert got == {0: (1, None), 3: (1, "ValueError: x")}

@@ -36,24 +36,23 @@ def test_lifetimes_ties_and_unknown_nodes(spark):
     ]
     requests = requests_df(spark, rows)
     assert sorted_rows(per_process_counters(requests, starts)) == want
-    assert sorted_rows(per_process_counters(requests, starts, max_broadcast_rows=0)) == want
 
 
-def test_shuffle_join_matches_broadcast_join(spark, sf001):
+def test_joins_do_not_depend_on_broadcasts(spark, sf001):
     requests = read_requests(spark, table_path(sf001, "request_log"))
     starts = read_process_starts(spark, table_path(sf001, "process_starts"))
-    broadcast = sorted_rows(per_process_counters(requests, starts))
-    shuffled = sorted_rows(per_process_counters(requests, starts, max_broadcast_rows=0))
-    assert broadcast == shuffled
-    assert sum(r[3] for r in broadcast) > 0
-
-
-def test_unknown_node_check_without_broadcast(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
     # Made-up requests from a known and an unknown node.
-    rows = [(1, t("2024-01-01 00:00:00"), "GET", "/healthcheck", None, "api-1"),
-            (2, t("2024-01-01 00:00:00"), "GET", "/healthcheck", None, "api-9")]
-    starts = spark.createDataFrame([(1, "api-1", t("2024-01-01 00:00:00"), None)], STARTS_DDL)
-    for limit in (0, 10):
-        marked = mark_known(requests_df(spark, rows), starts.select("node"), "node", "known",
-                            max_rows=limit)
-        assert sorted((r.request_id, r.known) for r in marked.collect()) == [(1, True), (2, False)]
+    two = requests_df(spark, [(1, t("2024-01-01 00:00:00"), "GET", "/healthcheck", None, "api-1"),
+                              (2, t("2024-01-01 00:00:00"), "GET", "/healthcheck", None, "api-x")])
+    counters = []
+    for threshold in ("-1", "10m"):
+        spark.conf.set(key, threshold)
+        try:
+            counters.append(sorted_rows(per_process_counters(requests, starts)))
+            marked = mark_known(two, starts.select("node"), "node", "known").collect()
+        finally:
+            spark.conf.unset(key)
+        assert sorted((r.request_id, r.known) for r in marked) == [(1, True), (2, False)]
+    assert counters[0] == counters[1]
+    assert sum(r[3] for r in counters[0]) > 0

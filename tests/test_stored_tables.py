@@ -11,7 +11,7 @@ from auditflow.plans.jobs import (
 from auditflow.operators.counters import service_counters
 from auditflow.sources import read_requests, table_path
 
-from tests.helpers import sorted_rows
+from tests.helpers import requests_df, sorted_rows
 
 
 def test_ingest_is_idempotent_and_quarantines(spark, scratch, sf001):
@@ -52,52 +52,46 @@ def test_daily_table_revised_only_where_late_rows_land(spark, scratch, sf001):
     on_day = F.col("ts").cast("date") == F.lit(late_day)
     ledger, daily = f"{scratch}/ledger", f"{scratch}/daily"
     update_daily_counters(spark, raw.where(~on_day | F.col("ts").isNull()), ledger, daily)
-    months_before = {m: sorted(os.listdir(f"{daily}/{m}")) for m in os.listdir(daily)
-                     if m.startswith("month=")}
+    before = sorted(os.listdir(f"{daily}/version=0"))
     # The late rows of one day, delivered together with copies of earlier rows.
     late = raw.where(on_day).unionByName(raw.where(~on_day).limit(300))
     result = update_daily_counters(spark, late, ledger, daily)
     assert sorted_rows(result) == sorted_rows(daily_counters(raw))
-    for month, files in months_before.items():
-        if month != "month=2024-02-01":
-            assert sorted(os.listdir(f"{daily}/{month}")) == files
+    assert sorted(os.listdir(f"{daily}/version=0")) == before
+    assert [r.day for r in spark.read.parquet(f"{daily}/version=1").collect()] == [late_day]
     # Running the same batch again changes nothing.
     again = update_daily_counters(spark, late, ledger, daily)
     assert sorted_rows(again) == sorted_rows(daily_counters(raw))
 
 
-def test_compact_partitions(spark, scratch):
-    from auditflow.plans.jobs import LEDGER
-    from auditflow.plans.tables import compact_partitions
-    path = f"{scratch}/ledger"
-    # Made-up ledger rows, appended twice as a replayed batch would.
-    rows = spark.createDataFrame(
-        [(i, i % 2, date(2024, 1, 1 + i % 3)) for i in range(60)], LEDGER)
-    for _ in range(2):
-        rows.repartition(4).write.mode("append").partitionBy("day").parquet(path)
-    before = os.listdir(f"{path}/day=2024-01-02")
-    compact_partitions(spark, path, rows.where("day = DATE'2024-01-02'"), ["day"], LEDGER)
-    after = [f for f in os.listdir(f"{path}/day=2024-01-02") if f.endswith(".parquet")]
-    assert len(after) == 1 < len([f for f in before if f.endswith(".parquet")])
-    stored = spark.read.schema(LEDGER).parquet(path)
-    assert stored.where("day = DATE'2024-01-02'").count() == 20
-    assert stored.where("day = DATE'2024-01-01'").count() == 40
-
-
-def test_upsert_replaces_deletes_and_leaves_other_partitions(spark, scratch):
+def test_versions_replace_remove_and_survive_a_stop(spark, scratch):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
-    from auditflow.plans.tables import upsert_partitions
-    schema = StructType([StructField("k", StringType()), StructField("v", LongType()),
-                         StructField("p", StringType())])
+    from auditflow.plans.tables import copy_latest, latest_rows, next_version, write_version
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
     path = f"{scratch}/table"
-    # Made-up rows in three partitions.
-    first = spark.createDataFrame([("a", 1, "A"), ("b", 2, "A"), ("c", 3, "B"),
-                                   ("d", 4, "B"), ("e", 5, "C")], schema)
-    upsert_partitions(spark, first, path, ["k"], ["p"], schema)
-    untouched = sorted(os.listdir(f"{path}/p=C"))
-    updates = spark.createDataFrame([("a", 10, "A"), ("f", 6, "A")], schema)
-    deletes = spark.createDataFrame([("c", 0, "B")], schema)
-    upsert_partitions(spark, updates, path, ["k"], ["p"], schema, deletes=deletes)
-    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).collect())
-    assert got == [("a", 10, "A"), ("b", 2, "A"), ("d", 4, "B"), ("e", 5, "C"), ("f", 6, "A")]
-    assert sorted(os.listdir(f"{path}/p=C")) == untouched
+    assert next_version(spark, path) == 0
+    # Made-up rows.
+    write_version(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], schema), path, 0)
+    updates = spark.createDataFrame([("a", 10), ("d", 4)], schema)
+    gone = spark.createDataFrame([("c",)], "k string")
+    write_version(updates, path, 1, removed=gone)
+    want = [("a", 10), ("b", 2), ("d", 4)]
+    assert sorted_rows(latest_rows(spark, path, schema, ["k"])) == want
+    assert sorted_rows(latest_rows(spark, path, schema, ["k"], before=1)) == [
+        ("a", 1), ("b", 2), ("c", 3)]
+    # A run that stopped half-way left part of its version; repeating it mends that.
+    for name in os.listdir(f"{path}/version=1"):
+        if name.endswith(".parquet"):
+            os.remove(f"{path}/version=1/{name}")
+            break
+    write_version(updates, path, 1, removed=gone)
+    assert sorted_rows(latest_rows(spark, path, schema, ["k"])) == want
+    copy_latest(spark, path, f"{scratch}/copy", schema, ["k"])
+    assert sorted_rows(latest_rows(spark, f"{scratch}/copy", schema, ["k"])) == want
+    assert next_version(spark, f"{scratch}/copy") == 2
+
+
+def test_ingest_without_valid_rows(spark, scratch):
+    raw = requests_df(spark, [(1, None, "GET", "/healthcheck", None)])
+    table = ingest_request_log(spark, raw, f"{scratch}/t", f"{scratch}/q")
+    assert table.columns == raw.columns and table.count() == 0

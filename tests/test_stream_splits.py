@@ -13,7 +13,7 @@ from auditflow.operators.counters import service_counters
 from auditflow.operators.requests import failed_logins
 from auditflow.schema import REQUEST_LOG
 from auditflow.streaming.audit import stream_audit_log
-from auditflow.streaming.bursts import stream_login_bursts
+from auditflow.streaming.bursts import read_login_bursts, stream_login_bursts
 from auditflow.streaming.common import run_to_end
 from auditflow.streaming.counters import stream_counters
 
@@ -82,28 +82,5 @@ def test_any_split_gives_the_batch_answer(spark, scratch):
                     run_to_end(job())
         assert sorted_rows(spark.read.parquet(f"{base}/counters")) == want_counters
         assert sorted(r.value for r in spark.read.text(f"{base}/lines").collect()) == want_lines
-        got_runs = spark.read.parquet(f"{base}/bursts/runs").where("attempts >= 20").select(
-            "client_ip", "burst_start", "burst_end", "attempts")
+        got_runs = read_login_bursts(spark, f"{base}/bursts")
         assert sorted_rows(got_runs) == want_runs
-
-
-def test_replay_partitions_restores_the_setting(spark):
-    from auditflow.streaming.common import SHUFFLE_PARTITIONS, replay_partitions
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, "1000")
-    try:
-        with replay_partitions(spark):
-            lowered = int(spark.conf.get(SHUFFLE_PARTITIONS))
-        assert lowered == min(1000, spark.sparkContext.defaultParallelism)
-        assert spark.conf.get(SHUFFLE_PARTITIONS) == "1000"
-        try:
-            with replay_partitions(spark):
-                raise RuntimeError("stop")
-        except RuntimeError:
-            pass
-        assert spark.conf.get(SHUFFLE_PARTITIONS) == "1000"
-        spark.conf.set(SHUFFLE_PARTITIONS, "2")
-        with replay_partitions(spark):
-            assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)

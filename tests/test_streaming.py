@@ -9,6 +9,7 @@ batch operator over the whole table.
 """
 
 import os
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,7 +32,7 @@ from auditflow.streaming.common import run_to_end
 from auditflow.streaming.counters import (
     read_hourly_counters, stream_counters, stream_hourly_counters, stream_process_counters)
 
-from tests.helpers import sorted_rows
+from tests.helpers import requests_df, sorted_rows, t
 
 
 def _write_phases(source_table: str, src: str, id_col: str):
@@ -135,8 +136,37 @@ def test_stream_login_bursts_revises_runs(spark, scratch, tables):
                                                    max_files_per_trigger=1))
     requests = read_requests(spark, table_path(tables, "request_log"))
     runs = failure_runs(failed_logins(requests), 300)
-    stored = spark.read.parquet(f"{state}/runs").select(
-        "client_ip", "burst_start", "burst_end", "attempts")
+    stored = read_login_bursts(spark, state, min_attempts=1)
     assert sorted_rows(stored) == sorted_rows(runs)
     bursts = runs.where("attempts >= 20")
     assert sorted_rows(read_login_bursts(spark, state)) == sorted_rows(bursts)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_burst_grows_past_midnight(spark, scratch, zone):
+    # Made-up failures of one client: 25 before midnight, then four that go on past it.
+    first = [(i, t("2024-01-01 23:50:00") + timedelta(seconds=20 * i)) for i in range(25)]
+    later = [(100 + i, t("2024-01-01 23:59:00") + timedelta(minutes=2 * i)) for i in range(4)]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for batch in (first, later):
+            rows = [(i, ts, "POST", "/login", "10.0.0.1") for i, ts in batch]
+            requests_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+            run_to_end(stream_login_bursts(spark, f"{scratch}/in", f"{scratch}/state",
+                                           f"{scratch}/ckpt"))
+        got = sorted_rows(read_login_bursts(spark, f"{scratch}/state"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [("10.0.0.1", t("2024-01-01 23:50:00"), t("2024-01-02 00:05:00"), 29)]
+
+
+def test_named_reports_take_several_batches(spark, scratch, tables, monkeypatch):
+    from auditflow.streaming import queries
+    monkeypatch.setattr(queries, "FILES_PER_TRIGGER", 1)
+    raw = read_requests(spark, table_path(tables, "request_log"))
+    raw.repartition(3).write.parquet(f"{scratch}/request_log.parquet")
+    assert sorted_rows(queries.stream_login_bursts(spark, scratch)) == sorted_rows(
+        failure_runs(failed_logins(raw), 300).where("attempts >= 20"))
+    assert sorted_rows(queries.stream_failed_logins_by_client(spark, scratch)) == sorted_rows(
+        failed_logins_by_client(raw))
