@@ -105,7 +105,7 @@ def ingest_request_log(spark: SparkSession, requests: DataFrame, table_path: str
     overwrite(invalid_requests(requests), quarantine_path)
     clean = one_per_request(valid_requests(requests)).withColumn("day", day_of("ts"))
     overwrite(balanced(clean, ["day"]), table_path, ["day"])
-    return spark.read.schema(REQUEST_LOG).parquet(table_path)
+    return spark.read.schema(REQUEST_LOG).parquet(table_path).select(*REQUEST_COLUMNS)
 
 
 # The ledger of counted requests behind the daily table: one row per handled
