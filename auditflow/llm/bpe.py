@@ -22,13 +22,15 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.llm.pieces import PieceCache, piece_groups, tokenizer_file, utf8_values
+from auditflow.llm.pieces import (
+    CACHE_ENTRIES, PieceCache, piece_groups, tokenizer_file, utf8_values)
 from auditflow.llm.workers import map_batches
 
 WORD_BPE = "word_bpe_49k.json"
@@ -152,6 +154,10 @@ class WordBpe:
 
     # What the file's own split pattern does to lower-cased ASCII pieces.
     _ASCII_WORDS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\r\x0b\x0ca-z0-9]+")
+    # The same for Latin-1, whose characters are composed already.
+    _LATIN_WORDS = re.compile(
+        "'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]"
+        "|[^ \t\n\r\x0b\x0c\x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -166,17 +172,23 @@ class WordBpe:
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_split = re.compile(
             "(" + "|".join(map(re.escape, self._special)) + ")")
-        self._special_bytes = tuple(s.encode() for s in self._special)
+        self._special_start = {s.encode()[0] for s in self._special}
         self._byte = {s: b for b, s in enumerate(byte_symbols())}
         names = {**{i: s for s, i in model["vocab"].items()},
                  **{i: s for s, i in self._special.items()}}
         self.tokens = [names.get(i, "").encode() for i in range(max(names) + 1)]
+        self._words_known: dict = {}
         self.ids = PieceCache(self.encode_pieces)
 
     def _words(self, piece: bytes) -> list:
         """The piece's words as bytes, and special tokens as ids."""
-        if piece.isascii() and not any(s in piece for s in self._special_bytes):
-            return self._ASCII_WORDS.findall(piece.lower())
+        if self._special_start.isdisjoint(piece):
+            if piece.isascii():
+                return [piece.lower()] if piece.isalpha() else \
+                    self._ASCII_WORDS.findall(piece.lower())
+            text = piece.decode()
+            if max(text) <= "ÿ":
+                return [word.encode() for word in self._LATIN_WORDS.findall(text.lower())]
         out: list = []
         for part in self._special_split.split(piece.decode()):
             if part in self._special:
@@ -189,10 +201,14 @@ class WordBpe:
     def encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
         """Token ids of each piece as little-endian unsigned 32-bit integers."""
         split = [self._words(piece) for piece in pieces]
-        words = list({w for own in split for w in own if isinstance(w, bytes)})
-        known = dict(zip(words, self.merger.encode(words)))
-        known |= {i: i.to_bytes(4, "little") for i in self._special.values()}
-        return (b"".join(map(known.__getitem__, own)) for own in split)
+        known = self._words_known
+        if len(known) > CACHE_ENTRIES // 2:
+            known.clear()
+        known.update((i, i.to_bytes(4, "little")) for i in self._special.values())
+        words = list(set(chain.from_iterable(split)).difference(known))
+        known.update(zip(words, self.merger.encode(words)))
+        return (known[own[0]] if len(own) == 1 else b"".join(map(known.__getitem__, own))
+                for own in split)
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens of the ids in order, joined by spaces (the file names no decoder)."""
