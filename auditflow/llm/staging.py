@@ -22,7 +22,7 @@ class StagedTable:
     def __init__(self, rows: DataFrame, name: str):
         self._spark = rows.sparkSession
         self.path = new_output_dir(self._spark, name)
-        rows.write.parquet(self.path)
+        rows.write.option("compression", "zstd").parquet(self.path)
         self.rows = self._spark.read.schema(rows.schema).parquet(self.path)
 
     def delete(self) -> None:
