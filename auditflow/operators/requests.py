@@ -9,7 +9,7 @@ filter reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.routes import (
@@ -72,18 +72,24 @@ def flagged_handled(requests: DataFrame, *extra: str) -> DataFrame:
     return one_per_request(flagged)
 
 
+def unhandled_rows(requests: DataFrame) -> DataFrame:
+    """Valid requests that match no route, once each."""
+    picked = requests.where(is_valid() & ~is_handled())
+    return one_per_request(picked.select("request_id", "method", "path", "client_ip"))
+
+
+def unhandled_reason() -> Column:
+    """'wrong_method' for a route path used with another method, else 'no_route'."""
+    return F.when(F.col("path").isin(*ROUTE_PATHS), "wrong_method").otherwise("no_route")
+
+
 def unhandled_requests(requests: DataFrame) -> DataFrame:
     """What reaches the service without matching a route, per exact pair.
 
-    ``reason`` is 'wrong_method' when the path is a route path used with
-    another method, else 'no_route'.  ``clients`` counts distinct non-null
-    client strings, compared exactly.
+    ``clients`` counts distinct non-null client strings, compared exactly.
     """
-    picked = requests.where(is_valid() & ~is_handled())
-    once = one_per_request(picked.select("request_id", "method", "path", "client_ip"))
-    counted = once.groupBy("method", "path").agg(
+    counted = unhandled_rows(requests).groupBy("method", "path").agg(
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("client_ip").alias("clients"))
-    reason = F.when(F.col("path").isin(*ROUTE_PATHS), "wrong_method").otherwise("no_route")
-    return counted.select("method", "path", reason.alias("reason"),
+    return counted.select("method", "path", unhandled_reason().alias("reason"),
                           "requests", "clients")

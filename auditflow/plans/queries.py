@@ -1,8 +1,8 @@
 """Named report queries over a folder of tables.
 
 Each function takes a session and a folder holding the tables as
-``<name>.parquet`` (``request_log``, ``log_lines``, ``process_starts``) and
-returns the report as a DataFrame.  Jobs that store an output write it to a
+``<name>.parquet`` (``request_log``, ``log_lines``, ``service_log``,
+``process_starts``) and returns the report as a DataFrame.  Jobs that store an output write it to a
 fresh folder under the session's checkpoint folder and return what they
 stored, read back.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditflow.operators import (
-    audit as audit_ops, bursts, clients, counters, delays, logs, processes,
+    audit as audit_ops, bursts, clients, counters, delays, healthchecks, logs, processes,
     quality, reconcile, requests as request_ops, tracebacks)
 from auditflow.plans import jobs
 from auditflow.session import new_output_dir
@@ -28,6 +28,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log_lines(spark, table_path(tables_dir, "log_lines"))
 
 
+def _login_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log that covers the logins of the request log, with whole tracebacks."""
+    return read_log_lines(spark, table_path(tables_dir, "service_log"))
+
+
 def _starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_process_starts(spark, table_path(tables_dir, "process_starts"))
 
@@ -123,6 +128,12 @@ def late_arrivals_by_node(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.late_arrivals_by_node(_requests(spark, tables_dir))
 
 
+def healthcheck_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of over 300 s in which a node answered no health check."""
+    return healthchecks.healthcheck_gaps(_requests(spark, tables_dir),
+                                         _starts(spark, tables_dir))
+
+
 def login_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of at least 20 failed logins, at most 300 s apart."""
     return bursts.login_bursts(_requests(spark, tables_dir))
@@ -175,10 +186,10 @@ def login_crash_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_tracebacks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event per multi-line traceback in the service log."""
-    return tracebacks.group_tracebacks(_lines(spark, tables_dir))
+    return tracebacks.group_tracebacks(_login_lines(spark, tables_dir))
 
 
 def reconcile_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit lines missing or extra relative to the failed logins."""
     return reconcile.reconcile_audit_log(_requests(spark, tables_dir),
-                                         _lines(spark, tables_dir))
+                                         _login_lines(spark, tables_dir))

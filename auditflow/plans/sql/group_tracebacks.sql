@@ -1,7 +1,7 @@
 -- One row per traceback header: its frames and the error line that ends it.
 WITH lines AS (
   SELECT DISTINCT line_id, node, shipped_at, regexp_replace(line, '[ \t\r]+$', '') AS text
-  FROM log_lines
+  FROM service_log
 ), marked AS (
   SELECT *, regexp_matches(text, '^[ \t]') AS indented,
          text = 'Traceback (most recent call last):' AS header

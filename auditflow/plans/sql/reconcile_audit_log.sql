@@ -7,7 +7,7 @@ WITH failures AS (
 ), expected AS (
   SELECT ts, client_ip, count(*) AS n FROM failures GROUP BY ALL
 ), lines AS (
-  SELECT DISTINCT line_id, regexp_replace(line, '[ \t\r]+$', '') AS s FROM log_lines
+  SELECT DISTINCT line_id, regexp_replace(line, '[ \t\r]+$', '') AS s FROM service_log
 ), records AS (
   SELECT TRY_CAST(replace(regexp_extract(s, '(?s)^WARNING:([^:]+):TS=([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?) LVL=WARNING EP=/login IP=(.*) MSG=Tentativa de login malsucedida$', 2), 'T', ' ') AS TIMESTAMP) AS ts,
          regexp_extract(s, '(?s)^WARNING:([^:]+):TS=([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?) LVL=WARNING EP=/login IP=(.*) MSG=Tentativa de login malsucedida$', 4) AS client_ip

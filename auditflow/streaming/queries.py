@@ -24,6 +24,8 @@ from auditflow.streaming.common import run_to_end
 from auditflow.streaming.counters import (
     read_hourly_counters, stream_counters as counters_job,
     stream_hourly_counters as hourly_job, stream_process_counters as process_job)
+from auditflow.streaming.unhandled import (
+    read_unhandled_requests, stream_unhandled_requests as unhandled_job)
 
 FILES_PER_TRIGGER = 512
 
@@ -83,6 +85,15 @@ def stream_failed_logins_by_client(spark: SparkSession, tables_dir: str) -> Data
     return read_failed_logins_by_client(spark, f"{out}/clients")
 
 
+def stream_unhandled_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored counts of unmatched requests after streaming the whole request log."""
+    out = new_output_dir(spark, "stream_unhandled_requests")
+    run_to_end(unhandled_job(spark, table_path(tables_dir, "request_log"),
+                             f"{out}/requests", f"{out}/checkpoint",
+                             max_files_per_trigger=FILES_PER_TRIGGER))
+    return read_unhandled_requests(spark, f"{out}/requests")
+
+
 def stream_login_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored bursts after streaming the whole request log."""
     out = new_output_dir(spark, "stream_login_bursts")
