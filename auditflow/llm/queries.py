@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.llm import (
-    bpe, decontamination, exact_dedup, html_text, sentence_spans, simhash, token_counts, toxicity,
+    bpe, byte_ids, decontamination, exact_dedup, html_text, sentence_spans, simhash, token_counts, toxicity,
     training_order)
 from auditflow.session import new_output_dir
 from auditflow.sources.files import table_path
 
 TOKEN_LIMIT = 2048
-END_OF_TEXT = 49407  # in the word-level BPE file
+END_OF_TEXT = 50256  # free in the byte-level vocabularies
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,7 +84,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def training_order_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents, write them in training order and list every sequence."""
-    encoded = bpe.encode(_table(spark, tables_dir, "documents"))
+    encoded = byte_ids.encode(_table(spark, tables_dir, "documents"))
     return training_order.write_training_order(
         training_order.packed_sequences(encoded, END_OF_TEXT),
         new_output_dir(spark, "training-order"))

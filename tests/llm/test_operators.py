@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from auditflow.llm import (
-    bpe, components, decontamination, exact_dedup, html_text, sentence_spans, simhash,
+    bpe, byte_ids, components, decontamination, exact_dedup, html_text, sentence_spans, simhash,
     token_counts, toxicity, training_order, warc)
 
 DOCS = "doc_id bigint, text string, ids string, n_tokens string"
@@ -43,6 +43,21 @@ def test_encoding_equals_the_library_and_decodes(spark, library):
         assert (counts[i].n_tokens, counts[i].n_bytes) == (len(want), len((text or "").encode()))
 
 
+def test_byte_ids_equal_the_library_and_decode_exactly(spark):
+    encoders = byte_ids.load_byte_bpe(
+        os.path.join(os.environ["TOKENIZER_DIR"], byte_ids.BYTE_BPE))
+    whole = encoders[0]
+    texts = [*TEXTS, "ab \u3000c\n" * 100_000, "a" + " " * 12_000 + "b", "\t" * 12_000, "\x1c\x1d x"]
+    for row in byte_ids.encode(documents(spark, texts)).collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert ids == whole.encode_ordinary(texts[row.doc_id] or "")
+        assert whole.decode_bytes(ids) == (texts[row.doc_id] or "").encode()
+    # Longer runs of white space than the library's pattern can take.
+    long = "a" + "\n" * 1_000_000 + "b"
+    ids = np.frombuffer(byte_ids.text_ids(encoders, long), "<u4").tolist()
+    assert whole.decode_bytes(ids) == long.encode()
+
+
 def test_segment_tree_merges_leftmost_lowest_rank():
     merges = [["a", "a"], ["b", "c"], ["aa", "b"]]
     names = [*bpe.byte_symbols(), *(s + "$" for s in bpe.byte_symbols()), "aa", "bc", "aab"]
