@@ -22,6 +22,7 @@ import uuid
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,10 +123,15 @@ def write_training_order(sequences: DataFrame, output: str, seed: int = 0,
     def slot(number: pd.Series) -> pd.Series:
         return pd.Series(slots(number.to_numpy(), total, seed))
 
+    # Scattered sequences share little, so each is compressed for itself.
+    @F.pandas_udf("binary")
+    def compressed(tokens: pd.Series) -> pd.Series:
+        return tokens.map(zstandard.ZstdCompressor().compress)
+
     shards = -(-total // shard_slots)
     ordered = (place.join(F.broadcast(files), "file")
                .select(slot(F.col("start") + F.col("row")).alias("slot"), "n_tokens", "doc_ids",
-                       "tokens")
+                       compressed("tokens").alias("tokens"))
                .repartitionById(max(1, shards), F.expr(f"cast(slot div {shard_slots} as int)"))
                .sortWithinPartitions("slot"))
 
@@ -134,11 +140,12 @@ def write_training_order(sequences: DataFrame, output: str, seed: int = 0,
 
         system, folder = fs.FileSystem.from_uri(output)
         system.create_dir(folder, recursive=True)
+        whole = zstandard.ZstdDecompressor()
         stream = path = draft = None
         try:
             for batch in batches:
                 paths, offsets = [], []
-                for at, tokens in zip(batch.column(0).to_pylist(), batch.column(3)):
+                for at, tokens in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist()):
                     shard, index = divmod(at, shard_slots)
                     target = f"{folder}/shard-{shard:08d}.bin"
                     if target != path:
@@ -147,7 +154,7 @@ def write_training_order(sequences: DataFrame, output: str, seed: int = 0,
                             system.move(draft, path)
                         path, draft = target, f"{folder}/.{uuid.uuid4().hex}"
                         stream = system.open_output_stream(draft)
-                    data = tokens.as_buffer()
+                    data = whole.decompress(tokens)
                     stream.write(data)
                     paths.append(target)
                     offsets.append(index * len(data))
