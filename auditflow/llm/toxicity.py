@@ -1,12 +1,17 @@
 """Toxicity scores by the nearest labelled examples.
 
 Texts are compared by the exact TF-IDF cosine over a learned vocabulary: the
-words, and word beginnings of a few letters, that labelled toxic texts hold
-far more often than others.  Beginnings stand for a stem with any ending.  A
-term that is harmless once can still tell texts apart that hold it repeatedly,
-so "twice or more" is a term of its own.
+words, and word beginnings of a few letters, that rank highest among those
+labelled toxic texts hold more often than others.  Beginnings stand for a stem
+with any ending.  A term that is harmless once can still tell texts apart that
+hold it repeatedly, so "twice or more" is a term of its own.
 Document frequencies are counted over all documents.
 
+The rank decides, not a fixed amount of evidence, so a few labels give a
+vocabulary as well as many do.  Its last terms may lean to toxic texts by
+chance; every term's weight grows with its evidence, which keeps them faint
+beside the others.
+
 The labelled examples stand in an inverted index whose postings are cut into
 blocks.  Each term knows its largest weight in every block, which bounds the
 cosine of a whole block, so a search opens blocks from the best bound down
@@ -42,7 +47,6 @@ from auditflow.llm.workers import map_batches
 MAX_EXAMPLES = 10_000
 MAX_TERMS = 2_000
 STEM_LENGTHS = (4, 5, 6, 7)
-LEAST_EVIDENCE = 30.0  # likelihood ratio; chance terms among millions stay below it
 NEIGHBOURS = 10
 BASE_WEIGHT = 1.0
 BLOCK = 64
@@ -97,15 +101,15 @@ def _term_rows(counts: dict[int, Counter]) -> pa.RecordBatch:
                            ["term", "toxic", "other"])
 
 
-def learn_terms(examples: DataFrame, most: int = MAX_TERMS) -> list[str]:
-    """The terms that tell toxic texts apart best, by likelihood ratio.
+def learn_terms(examples: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
+    """The terms that tell toxic texts apart best, with their likelihood ratios.
 
     ``examples`` has rows (text, toxic); at most ``most`` terms return.
     """
     totals = examples.agg(F.sum("toxic"), F.count("*")).first()
     toxic, other = int(totals[0] or 0), int(totals[1] - (totals[0] or 0))
     if not toxic or not other:
-        return []
+        return {}
     counted = map_batches(examples.select("text", "toxic"), _document_terms,
                           "term string, toxic bigint, other bigint")
     counted = counted.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("other").alias("b"))
@@ -115,9 +119,8 @@ def learn_terms(examples: DataFrame, most: int = MAX_TERMS) -> list[str]:
                  + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (both * (1 - share))))
                  .otherwise(0.0))
     chosen = (counted.where((F.col("a") / toxic > F.col("b") / other) & (F.col("a") > F.col("b")))
-              .withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_EVIDENCE)
-              .orderBy(F.desc("ratio"), "term").limit(most))
-    return [row.term for row in chosen.select("term").collect()]
+              .withColumn("ratio", ratio).orderBy(F.desc("ratio"), "term").limit(most))
+    return {row.term: row.ratio for row in chosen.select("term", "ratio").collect()}
 
 
 def term_counts(documents: DataFrame, vocabulary: list[str], id_col: str = "doc_id",
@@ -151,9 +154,10 @@ def term_counts(documents: DataFrame, vocabulary: list[str], id_col: str = "doc_
 class BlockMaxIndex:
     """Labelled examples in postings by term, with the largest weight per block."""
 
-    def __init__(self, examples: list[tuple[int, int, list[int], list[int]]], idf: np.ndarray):
+    def __init__(self, examples: list[tuple[int, int, list[int], list[int]]],
+                 term_weights: np.ndarray):
         """``examples``: (doc_id, toxic, terms, counts), each with at least one term."""
-        self.idf = idf
+        self.term_weights = term_weights
         # Examples with the same leading terms share blocks, which keeps bounds tight.
         vectors = sorted(((*e[:2], np.array(e[2]), self.weights(e[2], e[3])) for e in examples),
                          key=lambda v: (v[2][np.argsort(-v[3], kind="stable")].tolist(), v[0]))
@@ -166,15 +170,15 @@ class BlockMaxIndex:
         cell = term * self.blocks + self.example // BLOCK
         order = np.argsort(cell, kind="stable")
         self.weight, self.example, cell = self.weight[order], self.example[order], cell[order]
-        cells = len(idf) * self.blocks
+        cells = len(term_weights) * self.blocks
         self.starts = np.searchsorted(cell, np.arange(cells + 1))
         self.largest = np.zeros(cells)
         np.maximum.at(self.largest, cell, self.weight)
-        self.largest = self.largest.reshape(len(idf), self.blocks)
+        self.largest = self.largest.reshape(len(term_weights), self.blocks)
 
     def weights(self, terms_: list[int], counts: list[int]) -> np.ndarray:
         """TF-IDF weights of a text, scaled to length one."""
-        raw = (1 + np.log(np.asarray(counts, float))) * self.idf[terms_]
+        raw = (1 + np.log(np.asarray(counts, float))) * self.term_weights[terms_]
         return raw / math.sqrt(float(raw @ raw))
 
     def nearest(self, terms_: list[int], counts: list[int], k: int) -> list[tuple[int, float]]:
@@ -211,15 +215,16 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, max_examples: int =
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     examples = staged(texts.join(F.broadcast(known), "doc_id").select("text", "toxic")
                       .repartition(spark.sparkContext.defaultParallelism), "examples")
-    vocabulary = learn_terms(examples)
-    profiles = staged(term_counts(texts, vocabulary), "term-counts")
+    learned = learn_terms(examples)
+    profiles = staged(term_counts(texts, list(learned)), "term-counts")
     held = dict(profiles.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
     total = profiles.count()
     idf = np.array([math.log((1 + total) / (1 + held.get(t, 0))) + 1
-                    for t in range(len(vocabulary))])
+                    for t in range(len(learned))])
+    weights = idf * np.sqrt(np.array(list(learned.values())))
     rows = [tuple(r) for r in profiles.join(F.broadcast(known), "doc_id").where(
         F.size("terms") > 0).select("doc_id", "toxic", "terms", "counts").collect()]
-    index = BlockMaxIndex(rows, idf)
+    index = BlockMaxIndex(rows, weights)
     labelled = examples.agg(F.count("*"), F.sum("toxic")).first()
     without = labelled[0] - len(rows)
     base = ((labelled[1] or 0) - int(index.toxic.sum())) / without if without > 0 else 0.0

@@ -165,6 +165,18 @@ def test_toxic_texts_are_told_apart(spark):
     assert got[0] == got[1] < toxicity.THRESHOLD
 
 
+def test_few_labels_tell_toxic_texts_apart(spark):
+    rng = random.Random(4)
+    words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ani", "oru", "eli", "uto", "ima")]
+    texts = [" ".join(rng.choices(words, k=30) + ["vexil"] * (i % 4 == 0)) for i in range(60)]
+    table = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(24)],
+                                  "doc_id bigint, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(documents(spark, texts),
+                                                              table).collect()}
+    assert min(got[i] for i in range(24, 60, 4)) >= toxicity.THRESHOLD
+    assert max(got[i] for i in range(24, 60) if i % 4) < min(got[i] for i in range(24, 60, 4))
+
+
 def test_block_max_search_equals_all_cosines():
     rng = np.random.default_rng(3)
     idf = rng.uniform(1, 5, 40)
