@@ -4,7 +4,8 @@ Every run of several consecutive sentences is hashed.  Of equal runs in the
 whole corpus the first by document id and place stays; a sentence goes when
 any later run covers it.  Sentences end at ``.``, ``!`` or ``?`` before white
 space and at line ends; very long ones, as in texts without punctuation, are
-cut every few words, so that their passages are found as well.
+cut after the word of smallest hash in every window of a few words.  The words
+alone decide these cuts, so a passage is found wherever in a sentence it starts.
 
 Runs are compared lower-cased with single spaces.  Short runs of a few words
 repeat by chance and are left alone.  What stays of a text is unchanged, byte
@@ -16,6 +17,7 @@ columns are read.
 from __future__ import annotations
 
 import re
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,17 +30,30 @@ from auditflow.llm.workers import map_batches
 RUN_SENTENCES = 3
 LEAST_WORDS = 12
 LONGEST_SENTENCE = 16  # words
+CUT_WINDOW = 8  # words; also the longest piece between two cuts
 
 _SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s))*+(?:[.!?]?\s+|[.!?]?\Z)")
-_LONG = re.compile(r"\s*(?:\S+\s*){1,%d}+" % LONGEST_SENTENCE)
+_WORD = re.compile(r"\s*\S+\s*")
+
+
+def _pieces(sentence: str) -> list[str]:
+    """A long sentence cut where its words say, whatever stands before them."""
+    words = _WORD.findall(sentence)
+    hashes = [zlib.crc32(word.strip().lower().encode()) for word in words]
+    cuts = {len(words)}
+    for start in range(len(words) - CUT_WINDOW + 1):
+        window = hashes[start:start + CUT_WINDOW]
+        cuts.add(start + window.index(min(window)) + 1)
+    ends = sorted(cuts)
+    return ["".join(words[start:end]) for start, end in zip([0, *ends], ends)]
 
 
 def sentences(text: str) -> list[str]:
     """The text's sentences with the white space after them; joined they give the text."""
     out = []
     for sentence in _SENTENCE.findall(text):
-        if sentence.count(" ") >= LONGEST_SENTENCE:
-            out.extend(_LONG.findall(sentence))
+        if len(sentence.split()) > LONGEST_SENTENCE:
+            out.extend(_pieces(sentence))
         elif sentence:
             out.append(sentence)
     return out

@@ -149,6 +149,15 @@ def test_repeated_passages_stay_once(spark):
         assert "".join(sentence_spans.sentences(text)) == text
 
 
+def test_repeated_passages_are_found_anywhere_in_long_sentences(spark):
+    passage = [f"shared{i}" for i in range(51)]
+    texts = [" ".join([f"{name}{i}" for i in range(before)] + passage + [f"{name}end"] * 9)
+             for name, before in (("a", 20), ("b", 27), ("c", 33))]
+    rows = sentence_spans.remove_repeated_passages(documents(spark, texts)).collect()
+    left = {r.doc_id: set(passage).intersection(r.text.split()) for r in rows}
+    assert len(left[0]) == 51 and len(left[1]) < 25 and len(left[2]) < 25
+
+
 def test_toxic_texts_are_told_apart(spark):
     rng = random.Random(2)
     words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ani", "oru", "eli", "uto", "ima")]
