@@ -2,13 +2,15 @@
 
 Every run of several consecutive sentences is hashed.  Of equal runs in the
 whole corpus the first by document id and place stays; a sentence goes when
-any later run covers it.  Sentences end at ``.``, ``!`` or ``?`` before white
-space and at line ends; very long ones, as in texts without punctuation, are
+any later run covers it, except where that run overlaps its own first copy, as
+in one word said over and over.  Sentences end at ``.``, ``!`` or ``?`` before
+white space and at line ends; very long ones, as in texts without punctuation, are
 cut after the word of smallest hash in every window of a few words.  The words
 alone decide these cuts, so a passage is found wherever in a sentence it starts.
 
-Runs are compared lower-cased with single spaces.  Short runs of a few words
-repeat by chance and are left alone.  What stays of a text is unchanged, byte
+Runs are compared lower-cased with single spaces.  Runs of a few words repeat
+by chance, so a run of very short sentences, as in lists, takes in the next
+ones until it has enough words.  What stays of a text is unchanged, byte
 for byte.  Null counts as the empty text; of repeated rows the first keeps
 its sentences; an empty table gives an empty result.  Only the id and text
 columns are read.
@@ -59,6 +61,24 @@ def sentences(text: str) -> list[str]:
     return out
 
 
+def run_ends(counts: list[int], size: int, least_words: int) -> list[int]:
+    """Where the run that starts at each sentence ends, given the sentences' word counts.
+
+    A run has at least ``size`` sentences and ``least_words`` words; the last
+    sentences of a text, from which no such run fits, are left out.
+    """
+    ends, end, words = [], 0, 0
+    for place, own in enumerate(counts):
+        while end < len(counts) and (end < place + size or words < least_words):
+            words += counts[end]
+            end += 1
+        if end < place + size or words < least_words:
+            break
+        ends.append(end)
+        words -= own
+    return ends
+
+
 def _runs(documents: DataFrame, size: int, least_words: int) -> DataFrame:
     """Rows (run, doc_id, place): hash and first sentence of every run."""
 
@@ -70,13 +90,11 @@ def _runs(documents: DataFrame, size: int, least_words: int) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8_values(batch.column(1))):
                 words = [own.lower().split() for own in sentences(text.decode())]
                 keys = [" ".join(own) for own in words]
-                counts = [len(own) for own in words]
-                for place in range(len(keys) - size + 1):
-                    if sum(counts[place:place + size]) >= least_words:
-                        value = xxh64_intdigest("\n".join(keys[place:place + size]))
-                        hashes.append(value - (1 << 63))
-                        ids.append(doc_id)
-                        places.append(place)
+                ends = run_ends([len(own) for own in words], size, least_words)
+                for place, end in enumerate(ends):
+                    hashes.append(xxh64_intdigest("\n".join(keys[place:end])) - (1 << 63))
+                    ids.append(doc_id)
+                    places.append(place)
             yield pa.record_batch([pa.array(hashes, pa.int64()), pa.array(ids, pa.int64()),
                                    pa.array(places, pa.int32())], ["run", "doc_id", "place"])
 
@@ -92,18 +110,30 @@ def remove_repeated_passages(documents: DataFrame, run_sentences: int = RUN_SENT
     at = F.struct("doc_id", "place")
     repeated = (runs.groupBy("run").agg(F.min(at).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").select("run", "first"))
+    same_text = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.place"))
     later = (runs.join(repeated, "run").where(at != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+             .groupBy("doc_id").agg(F.collect_set(F.struct(
+                 "place", same_text.alias("first"))).alias("places")))
     marked = texts.join(later, "doc_id", "left")
 
     def run(batches):
         for batch in batches:
             kept, removed = [], []
             for text, places in zip(utf8_values(batch.column(1)), batch.column(2).to_pylist()):
-                gone = {place + i for place in places or () for i in range(run_sentences)}
+                if not places:
+                    removed.append(0)
+                    kept.append(text.decode())
+                    continue
+                parts = sentences(text.decode())
+                ends = run_ends([len(own.split()) for own in parts], run_sentences, least_words)
+                gone = set()
+                for own in places:
+                    place, first = own["place"], own["first"]
+                    if place < len(ends):
+                        start = place if first is None else max(place, ends[first])
+                        gone.update(range(start, ends[place]))
                 removed.append(len(gone))
-                kept.append(text.decode() if not gone else "".join(
-                    own for i, own in enumerate(sentences(text.decode())) if i not in gone))
+                kept.append("".join(own for i, own in enumerate(parts) if i not in gone))
             yield pa.record_batch([batch.column(0), pa.array(kept, pa.string()),
                                    pa.array(removed, pa.int64())], ["doc_id", "text", "removed"])
 

@@ -158,6 +158,17 @@ def test_repeated_passages_are_found_anywhere_in_long_sentences(spark):
     assert len(left[0]) == 51 and len(left[1]) < 25 and len(left[2]) < 25
 
 
+def test_repeated_passages_of_very_short_sentences_go(spark):
+    passage = "".join(f"item{i}!!\n" for i in range(51))
+    own = "This line stands only here.\n"
+    rows = sentence_spans.remove_repeated_passages(
+        documents(spark, [passage, own + passage, "Yes. No. Yes.", "Yes. No. Yes.",
+                          "Ha! " * 100])).collect()
+    assert {r.doc_id: (r.text, r.removed) for r in rows} == {
+        0: (passage, 0), 1: (own, 51), 2: ("Yes. No. Yes.", 0), 3: ("Yes. No. Yes.", 0),
+        4: ("Ha! " * 12, 88)}
+
+
 def test_toxic_texts_are_told_apart(spark):
     rng = random.Random(2)
     words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ani", "oru", "eli", "uto", "ima")]
