@@ -11,7 +11,9 @@ If the page marks its article (``article``, ``main`` or a role of that
 name), only lines inside count, and any text makes a surge, so that short
 headings and last lines stay.  On other pages a stretch must reach a fair
 length once, and text inside links does not count towards it; if none does,
-the longest stretch is kept.
+the longest stretch is kept.  Short stretches stay if they lie in the same
+element as the text of a kept one: an advert or form inside an article does not
+cost it the heading before or the last paragraph after.
 
 White space inside a block, line breaks included, becomes one space, and
 character references are decoded.  Null and empty pages have no text;
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -49,6 +52,10 @@ _BLOCKS = frozenset(
     "ol p pre search section summary table tbody tfoot thead tr ul".split())
 # Elements without closing tags, or whose closing tag is often left out.
 _OPEN_ENDED = frozenset("p li dt dd hr tr tbody tfoot thead caption".split())
+# Elements that hold a part of a text; what they lie in holds the text.
+_PARTS = _OPEN_ENDED | frozenset(
+    "blockquote center details dl figcaption figure h1 h2 h3 h4 h5 h6 ol pre summary table "
+    "ul".split())
 _SPACES = frozenset("br td th option".split())
 _NEVER = frozenset("aside button dialog footer form menu nav search".split())
 _ARTICLE = frozenset(("article", "main"))
@@ -82,15 +89,19 @@ def _never_article(tag: str, attributes: dict[str, str], in_article: bool) -> bo
     return not names.isdisjoint(_NEVER_NAMES)
 
 
+_EMPTY = ("", 0, False, 0)
+
+
 class _Lines:
-    """A page as lines of (text, characters outside links, inside an article)."""
+    """A page as lines of (text, characters outside links, inside an article, parent element)."""
 
     def __init__(self, page: str):
-        self.rows: list[tuple[str, int, bool]] = []
+        self.rows: list[tuple[str, int, bool, int]] = []
         self._parts: list[str] = []
         self._linked = 0
         self._link = False
-        stack: list[tuple[str, bool, bool]] = []  # tag, beside the article, an article
+        # Tag, beside the article, an article, parent element of the text inside.
+        stack: list[tuple[str, bool, bool, int]] = []
         beside = articles = 0
         end = 0
         for token in _TOKEN.finditer(page):
@@ -106,13 +117,13 @@ class _Lines:
                     tag in ("span", "a", "ins") and beside):
                 continue
             if tag in _BLOCKS:
-                self._end_line(articles > 0)
+                self._end_line(articles > 0, stack[-1][3] if stack else 0)
                 while stack and stack[-1][0] in _OPEN_ENDED:  # its end is implied
                     beside -= stack.pop()[1]
             if token[2]:
                 at = next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), None)
                 if at is not None:
-                    for _, away, own in stack[at:]:
+                    for _, away, own, _ in stack[at:]:
                         beside -= away
                         articles -= own
                     del stack[at:]
@@ -124,24 +135,25 @@ class _Lines:
                 continue
             own = not away and _is_article(tag, attributes)
             if away and not beside:
-                self.rows.extend([("", 0, False)] * WINDOW)
+                self.rows.extend([_EMPTY] * WINDOW)
             beside += away
             articles += own
-            stack.append((tag, away, own))
+            outer = stack[-1][3] if stack else 0
+            stack.append((tag, away, own, outer if tag in _PARTS else token.end()))
         if not beside:
             self._add(page[end:])
-        self._end_line(articles > 0)
+        self._end_line(articles > 0, stack[-1][3] if stack else 0)
 
     def _add(self, text: str) -> None:
         self._parts.append(text)
         if self._link:
             self._linked += len(text.strip())
 
-    def _end_line(self, in_article: bool) -> None:
+    def _end_line(self, in_article: bool, parent: int) -> None:
         text = " ".join(html.unescape("".join(self._parts)).split()) if self._parts else ""
         if text:
             plain = len(text) - self._linked
-            self.rows.append((text, plain if 2 * plain > len(text) else 0, in_article))
+            self.rows.append((text, plain if 2 * plain > len(text) else 0, in_article, parent))
         self._parts, self._linked = [], 0
 
 
@@ -166,14 +178,26 @@ def stretches(lengths: list[int]) -> list[tuple[int, int, int]]:
 def main_text(page: str) -> str:
     """The page's main text, one block a line; empty if it has none."""
     rows = _Lines(page).rows
-    if any(inside for _, _, inside in rows):
-        kept = stretches([len(text) if inside else 0 for text, _, inside in rows])
-        rows = [row if row[2] else ("", 0, False) for row in rows]
+    if any(inside for _, _, inside, _ in rows):
+        kept = stretches([len(text) if inside else 0 for text, _, inside, _ in rows])
+        rows = [row if row[2] else _EMPTY for row in rows]
     else:
-        found = stretches([plain for _, plain, _ in rows])
+        found = stretches([plain for _, plain, _, _ in rows])
         kept = [own for own in found if own[2] >= LEAST_PEAK] or sorted(
             found, key=lambda own: -own[2])[:1]
-    return "\n".join(text for start, end, _ in kept for text, _, _ in rows[start:end] if text)
+        parents = {_main_parent(rows[start:end]) for start, end, _ in kept}
+        short = [(line, line + 1, 0) for own in found if own not in kept
+                 for line in range(*own[:2]) if rows[line][3] in parents]
+        kept = sorted(kept + short)
+    return "\n".join(text for start, end, _ in kept for text, *_ in rows[start:end] if text)
+
+
+def _main_parent(rows: list[tuple[str, int, bool, int]]) -> int:
+    """The element that holds most of the running text of some lines."""
+    lengths: Counter = Counter()
+    for _, plain, _, parent in rows:
+        lengths[parent] += plain
+    return lengths.most_common(1)[0][0]
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",

@@ -226,6 +226,14 @@ def test_main_text_of_pages(spark):
     assert got == {0: "", 1: "", 2: f"A & B\n{body.strip()}\nEnd.", 3: body.strip(), 4: "a < b"}
 
 
+def test_short_parts_beside_an_advert_stay():
+    body = ("Running text of an article that goes on for a while. " * 4).strip()
+    page = (f"<body><div>Site name</div><aside>News</aside><div><h1>Title</h1><aside>Ad</aside>"
+            f"<p>{body}</p><div class=advert>Buy</div><p>The end.</p></div>"
+            "<form>Search</form><div>All rights reserved</div></body>")
+    assert html_text.main_text(page) == f"Title\n{body}\nThe end."
+
+
 def test_training_order_is_a_whole_permutation(spark, scratch):
     for total in (1, 2, 3, 100, 1025):
         assert sorted(training_order.slots(np.arange(total), total, 7)) == list(range(total))
