@@ -1,11 +1,17 @@
 """Metadata and plain-text records derived from WARC responses.
 
-Each response record gives two linked records: ``metadata`` with the facts of
-its HTTP message, and ``conversion`` with the page's text.  Both keep the
+Each response record gives two linked records: ``metadata`` with all header
+fields of the source record and of its HTTP message, and ``conversion`` with
+the page's text.  Both keep the
 target URI and date of the source, refer to it by its record id and carry
 its payload digest; both have block digests of their own.  Their record ids
 follow from the source's id, so a repeated run writes the same records.
 
+Chunked transfer and gzip or deflate compression are undone before the text is
+extracted.  Crawlers often store a body decoded under its old headers, so one
+that does not have the form its headers name is taken as it is.  Of a body cut
+short, the part that can be decoded counts.
+
 A response without a record id is skipped, since nothing could refer to it.
 A null or empty block, or one without an HTTP head, is taken as payload
 without headers.  Repeated responses give repeated records; an empty table
@@ -19,6 +25,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -33,6 +40,7 @@ _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fig
                     r"h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|title|tr|ul)\b[^>]*>",
                     re.I)
 _TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -42,19 +50,69 @@ def plain_text(page: str) -> str:
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
-def http_message(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers by lower-case name, and payload of an HTTP response."""
+def http_message(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers with lower-case names, and payload of an HTTP response."""
     head, gap, payload = block.partition(b"\r\n\r\n")
     if not gap or not head.startswith(b"HTTP/"):
-        return "", {}, block
+        return "", [], block
     status, *lines = head.decode("latin-1").split("\r\n")
-    headers = {}
+    headers: list[tuple[str, str]] = []
     for line in lines:
+        if line[:1] in (" ", "\t") and headers:  # goes on from the line before
+            headers[-1] = (headers[-1][0], f"{headers[-1][1]} {line.strip()}")
+            continue
         name, _, value = line.partition(":")
-        headers[name.strip().lower()] = value.strip()
+        headers.append((name.strip().lower(), value.strip()))
     return status, headers, payload
 
 
+def unchunked(body: bytes) -> bytes:
+    """The content of a chunked body; any other body as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        end = size.end() + length
+        if end < len(body) and not body.startswith(b"\r\n", end):
+            return body
+        parts.append(body[size.end():end])
+        at = end + 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def decompressed(body: bytes, coding: str) -> bytes:
+    """The content of a gzip or deflate body; any other body as it is."""
+    parts, rest = [], body
+    try:
+        while rest:  # gzip bodies can have several members
+            part, rest = _member(rest, zlib.MAX_WBITS | (32 if coding == "deflate" else 16))
+            parts.append(part)
+    except zlib.error:
+        pass
+    if any(parts) or coding != "deflate":
+        return b"".join(parts) or body
+    try:  # some servers leave out the head that deflate bodies should have
+        return zlib.decompressobj(-zlib.MAX_WBITS).decompress(body) or body
+    except zlib.error:
+        return body
+
+
+def _member(data: bytes, kind: int) -> tuple[bytes, bytes]:
+    """Content of one compressed stream, up to its first fault if any, and what follows it."""
+    member, parts = zlib.decompressobj(kind), []
+    for start in range(0, len(data), 1 << 16):
+        try:
+            parts.append(member.decompress(data[start:start + (1 << 16)]))
+        except zlib.error:
+            if not any(parts):
+                raise
+            break
+        if member.eof:
+            return b"".join(parts), member.unused_data + data[start + (1 << 16):]
+    return b"".join(parts), b""
+
+
 def sha1(data: bytes) -> str:
     """A digest as WARC headers write it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -70,18 +128,25 @@ def _decoded(payload: bytes, content_type: str) -> str:
 
 def derived_records(source: dict[str, str], block: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of the metadata and the conversion record of one response."""
-    status, headers, payload = http_message(block)
+    status, fields, payload = http_message(block)
+    headers = dict(fields)
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        payload = unchunked(payload)
     digest = source.get("WARC-Payload-Digest") or sha1(payload)
-    facts = {"http-status": status.partition(" ")[2], **{
-        f"http-{name}": headers[name] for name in ("content-type", "content-language", "server",
-                                                   "last-modified") if name in headers},
-        "payload-length": str(len(payload))}
-    text = plain_text(_decoded(payload, headers.get("content-type", "")))
+    facts = [("http-status", status.partition(" ")[2]),
+             *((f"http-{name}", value) for name, value in fields),
+             ("payload-length", str(len(payload))),
+             *((f"source-{name.lower()}", value or "") for name, value in source.items())]
+    body = payload
+    for coding in reversed(headers.get("content-encoding", "").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            body = decompressed(body, coding.strip())
+    text = plain_text(_decoded(body, headers.get("content-type", "")))
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source['WARC-Record-ID'] + kind)}>"
            for kind in ("metadata", "conversion")}
     for kind, other, content_type, own in (
             ("metadata", "conversion", "application/warc-fields",
-             "".join(f"{name}: {value}\r\n" for name, value in facts.items())),
+             "".join(f"{name}: {value}\r\n" for name, value in facts)),
             ("conversion", "metadata", "text/plain; charset=utf-8", text)):
         data = own.encode()
         kept = {name: source[name] for name in ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address")

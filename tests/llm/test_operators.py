@@ -3,9 +3,11 @@
 All texts, labels and pages here are made up for the tests.
 """
 
+import gzip
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -268,6 +270,28 @@ def test_warc_records_are_linked(spark):
     assert bytes(text.record).endswith(b"\r\n\r\nHi & bye\r\n\r\n")
 
 
+def test_encoded_responses_keep_all_headers():
+    page = "<p>Grüße &amp; more</p>".encode() * 5000
+    packed = gzip.compress(page[:60]) + gzip.compress(page[60:])
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:50], packed[50:]))
+    head = (b"HTTP/1.1 200 OK\r\nETag: \"1\"\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n"
+            b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n")
+    source = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Truncated": "length",
+              "WARC-Warcinfo-ID": "<urn:uuid:2>"}
+    want = warc.plain_text(page.decode())
+    for body in (chunks + b"0\r\n\r\n", chunks, packed, page):
+        (_, facts), (_, text) = warc.derived_records(source, head + body)
+        assert text.decode() == want
+        for line in ('http-etag: "1"', "http-set-cookie: a=1", "http-set-cookie: b=2",
+                     "http-content-encoding: gzip", "source-warc-truncated: length",
+                     "source-warc-warcinfo-id: <urn:uuid:2>"):
+            assert line in facts.decode().split("\r\n")
+    cut = warc.decompressed(gzip.compress(page)[:-20], "gzip")
+    assert cut and page.startswith(cut)
+    for packed in (zlib.compress(page), zlib.compress(page)[2:-4], page):
+        assert warc.decompressed(packed, "deflate") == page
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     pages = spark.createDataFrame([], "page_id bigint, html string")
