@@ -11,8 +11,8 @@ the largest document id and the number of its copies.  It can be updated with
 later loads of documents and with texts that are withdrawn.
 
 Texts are equal when their UTF-8 bytes are, which SHA-256 digests decide.
-Null counts as the empty text, repeated rows as copies, and an empty table
-gives an empty index.  Copies are summed up before they are shuffled, so a
+Null counts as the empty text, repeated rows as copies, a null id as smaller
+than any other, and an empty table gives an empty index.  Copies are summed up before they are shuffled, so a
 text that a third of all rows hold sends a few rows to its bucket.
 """
 
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,13 +89,14 @@ class LiveDigests:
 
     def __init__(self):
         self.filter = CuckooFilter()
-        self.stored: dict[bytes, list[int]] = {}
+        self.stored: dict[bytes, list[int | None]] = {}
 
-    def add(self, digest: bytes, doc_id: int, copies: int) -> None:
+    def add(self, digest: bytes, doc_id: int | None, copies: int) -> None:
         if digest in self.filter:
             live = self.stored.get(digest)
             if live is not None:  # else the filter took it for another digest
-                live[0] = max(live[0], doc_id)
+                if live[0] is None or doc_id is not None and doc_id > live[0]:
+                    live[0] = doc_id
                 live[1] += copies
                 return
         self.stored[digest] = [doc_id, copies]
@@ -130,7 +132,8 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             table = pa.table({"digest": batch.column(1), "doc_id": batch.column(0)})
-            grouped = table.group_by("digest").aggregate([("doc_id", "max"), ("doc_id", "count")])
+            grouped = table.group_by("digest").aggregate(
+                [("doc_id", "max"), ("doc_id", "count", pc.CountOptions(mode="all"))])
             yield pa.record_batch(
                 [grouped["digest"].combine_chunks(), grouped["doc_id_max"].combine_chunks(),
                  grouped["doc_id_count"].combine_chunks(),

@@ -87,6 +87,16 @@ def test_index_takes_later_loads_and_withdrawals(spark):
         "a": (9, 3), "c": (8, 1)}
 
 
+def test_rows_without_id_count_as_copies(spark):
+    rows = [(None, "a"), (None, "a"), (3, "a"), (None, "b")]
+    loads = [spark.createDataFrame(own, "doc_id bigint, text string").coalesce(1)
+             for own in (rows, rows[:2], rows[2:])]
+    index = exact_dedup.update_index(exact_dedup.digests(loads[0]))
+    batches = exact_dedup.update_index(exact_dedup.digests(loads[1].union(loads[2])))
+    for got in (index, batches):
+        assert sorted((r.group_size, r.keep_id) for r in got.collect()) == [(1, None), (3, 3)]
+
+
 def test_cuckoo_filter_grows_and_deletes():
     live = exact_dedup.LiveDigests()
     keys = [hashlib.sha256(str(i).encode()).digest() for i in range(5000)]
