@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.llm import (
-    bpe, byte_ids, decontamination, exact_dedup, html_text, sentence_spans, simhash, token_counts, toxicity,
-    training_order)
+    bpe, byte_ids, clustering, decontamination, exact_dedup, html_text, neighbours, sentence_spans,
+    simhash, token_counts, toxicity, training_order, whitening)
+from auditflow.llm.vectors import fixed_point
 from auditflow.session import new_output_dir
 from auditflow.sources.files import table_path
 
@@ -88,3 +89,28 @@ def training_order_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_order.write_training_order(
         training_order.packed_sequences(encoded, END_OF_TEXT),
         new_output_dir(spark, "training-order"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every 50th one, to judge an embedding model by eye."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, in 1/64 steps.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", fixed_point(F.col("embedding"), 64, 1_000_000).alias("embedding"))
+    return whitening.whiten(vectors).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, in 1/64 steps, with a digest of its centroid."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", fixed_point(F.col("embedding"), 64).alias("embedding"))
+    return clustering.cluster_vectors(vectors).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
