@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -246,6 +247,49 @@ def test_short_parts_beside_an_advert_stay():
     assert html_text.main_text(page) == f"Title\n{body}\nThe end."
 
 
+BODY = ("Running text of an article that goes on for a while. " * 4).strip()
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("name", [
+    "post no-comments", "post comments-open", "content has-sidebar", "entry social-news"])
+def test_names_that_describe_an_article_do_not_drop_it(tag, name):
+    page = (f"<nav>Menu</nav><{tag} class='{name}'><h1>Title</h1><p>{BODY}</p>"
+            f"<p id='share-price'>Up 3%.</p></{tag}><footer>Imprint</footer>")
+    assert html_text.main_text(page) == f"Title\n{BODY}\nUp 3%."
+
+
+def test_elements_named_for_what_stands_beside_an_article_go():
+    for name in ("comments", "comment-list", "post-comments", "cookie-notice", "shareButtons",
+                 "related-posts", "sidebar--left"):
+        page = f"<div><p>{BODY}</p><div class='{name}'><p>{BODY}</p></div></div>"
+        assert html_text.main_text(page) == BODY
+    # The only text of a page stays, whatever its element is called.
+    assert html_text.main_text(f"<p>Hi</p><div class='widget'><p>{BODY}</p></div>") == f"Hi\n{BODY}"
+
+
+def test_link_without_end_tag_is_no_link():
+    assert html_text.main_text(f"<div><a name=top><p>{BODY}</p><p>More.</p></div>") == f"{BODY}\nMore."
+
+
+@pytest.mark.parametrize("wrapped", ["{}", "<div id=page>{}</div>"])
+def test_short_text_around_the_main_element_stays(wrapped):
+    content = (f"<div><h1>Title</h1></div><div class=ad>Buy.</div><div><p>{BODY}</p></div>"
+               "<form>Search</form><div><p>The end.</p></div>")
+    page = (f"<div>Site name</div><div class=menu><a href=x>Home</a></div><div>{content}</div>"
+            "<div>All rights reserved.</div>")
+    assert html_text.main_text(wrapped.format(page)) == f"Title\n{BODY}\nThe end."
+
+
+@pytest.mark.parametrize("broken", [
+    "<a ", "<a '", "<!-- ", "<div><nav>", "<title>", "</script", "<p class=\"", "<div></section>"])
+def test_broken_markup_takes_linear_time(broken):
+    page = broken * (1_000_000 // len(broken))
+    began = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - began < 5
+
+
 def test_training_order_is_a_whole_permutation(spark, scratch):
     for total in (1, 2, 3, 100, 1025):
         assert sorted(training_order.slots(np.arange(total), total, 7)) == list(range(total))
