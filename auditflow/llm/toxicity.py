@@ -1,30 +1,34 @@
 """Toxicity scores by the nearest labelled examples.
 
-Texts are compared by the exact TF-IDF cosine over a learned vocabulary: the
-words, and word beginnings of a few letters, that rank highest among those
-labelled toxic texts hold more often than others.  Beginnings stand for a stem
-with any ending.  A term that is harmless once can still tell texts apart that
-hold it repeatedly, so "twice or more" is a term of its own.
-Document frequencies are counted over all documents.
-
-The rank decides, not a fixed amount of evidence, so a few labels give a
-vocabulary as well as many do.  Its last terms may lean to toxic texts by
-chance; every term's weight grows with its evidence, which keeps them faint
-beside the others.
-
-The labelled examples stand in an inverted index whose postings are cut into
-blocks.  Each term knows its largest weight in every block, which bounds the
-cosine of a whole block, so a search opens blocks from the best bound down
-and stops when no unopened block can reach the k-th best example.  The
-examples found vote with their similarity; votes are drawn towards the share
-of toxic texts among examples without any such term.  Score and evidence
-(the examples, their labels and similarities) are returned.
-
-At most ``max_examples`` labelled texts, chosen by a hash of their id, are
-learned from; everything else covers all documents.  Labels other than 0 and
-1 are ignored.  Null, empty and unknown texts get the base share; equal
-texts get equal scores; without labels every score is 0.  Only the named
-columns are read; an empty table gives an empty result.
+Texts are compared by the cosine of their TF-IDF vectors over all their words.
+A word's weight also grows with how much more often labelled toxic texts hold it
+than others do (the log-likelihood ratio of its counts, beyond what chance
+gives): with plain TF-IDF the subject of a text would decide which examples are
+near, not its tone.  Document
+frequencies are counted over all documents.  A word that no example holds can't
+match any; it lengthens a text's vector like a word that only that text holds.
+
+The examples stand in an inverted index whose postings are cut into blocks of
+examples.  Each word knows its largest weight in every block, which bounds the
+cosines of the whole block, so a search opens blocks from the best bound down
+and stops when no unopened block can reach the k-th best example.  Words that
+many examples hold have postings everywhere; their part of the cosine is taken
+for many texts at once, as a matrix product, and tightens the bounds.  The nearest
+examples, all that tie for the last place included, vote with their similarity.
+A logistic curve fitted to the learned labels turns the share of toxic votes
+into a probability.  Score and evidence (examples, labels, similarities) return.
+
+A text's own label never touches its score.  The examples fall into folds by a
+hash of their text; a text that is an example itself is scored by words, index
+and curve learned from the other folds, any other text by those of all.  Ids
+decide nothing: labels of equal texts are averaged into one example, and equal
+texts get equal scores.
+
+At most ``max_examples`` texts, chosen by that hash, are learned from;
+everything else covers all documents.  Labels other than 0 and 1 are ignored.
+Null, empty and unknown texts get the score of the examples' average share;
+without labels every score is 0.  Only the named columns are read; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,171 +37,231 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.llm.pieces import PieceCache, piece_groups, utf8_values
+from auditflow.llm.pieces import safe_parts, utf8_values
 from auditflow.llm.staging import staged
 from auditflow.llm.workers import map_batches
 
-MAX_EXAMPLES = 10_000
-MAX_TERMS = 2_000
-STEM_LENGTHS = (4, 5, 6, 7)
+MAX_EXAMPLES = 4_000
 NEIGHBOURS = 10
-BASE_WEIGHT = 1.0
+FOLDS = 4
 BLOCK = 64
+COMMON_SHARE = 1 / 16  # of the examples that hold a word whose postings are kept as a full row
+CHANCE = 3.84  # likelihood ratio that one word in twenty reaches by chance
+TEXTS_AT_ONCE = 256
 THRESHOLD = 0.3
 
 _WORD = re.compile(r"\w+")
 
 
-def terms(piece: bytes) -> list[str]:
-    """The words of a white-space piece and their beginnings, marked by a final ``*``."""
-    words = _WORD.findall(piece.decode().lower())
-    return words + [f"{word[:n]}*" for word in words for n in STEM_LENGTHS if len(word) >= n]
-
-
-def _repeated(term: str) -> str:
-    return f"{term} {term}"
-
-
-def _with_repeats(held: Counter) -> list[str]:
-    return [*held, *(_repeated(term) for term, n in held.items() if n > 1)]
-
-
-def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and other texts of a task hold each term."""
-    cache = PieceCache(lambda pieces: map(terms, pieces), 200_000)
-    counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
-    for batch in batches:
-        labels = batch.column(1).to_pylist()
-        held: Counter = Counter()
-        previous = None
-        for group in piece_groups(utf8_values(batch.column(0))):
-            cache.prepare(group)
-            for row, pieces in group:
-                if row != previous and previous is not None:
-                    counts[labels[previous]].update(_with_repeats(held))
-                    held = Counter()
-                previous = row
-                held.update(chain.from_iterable(map(cache.__getitem__, pieces)))
-        if previous is not None:
-            counts[labels[previous]].update(_with_repeats(held))
-        if len(counts[0]) + len(counts[1]) > 1_000_000:
-            yield _term_rows(counts)
-            counts = {0: Counter(), 1: Counter()}
-    yield _term_rows(counts)
-
-
-def _term_rows(counts: dict[int, Counter]) -> pa.RecordBatch:
-    names = list(counts[0].keys() | counts[1].keys())
-    return pa.record_batch([pa.array(names, pa.string()),
-                            pa.array([counts[1][n] for n in names], pa.int64()),
-                            pa.array([counts[0][n] for n in names], pa.int64())],
-                           ["term", "toxic", "other"])
-
-
-def learn_terms(examples: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
-    """The terms that tell toxic texts apart best, with their likelihood ratios.
-
-    ``examples`` has rows (text, toxic); at most ``most`` terms return.
-    """
-    totals = examples.agg(F.sum("toxic"), F.count("*")).first()
-    toxic, other = int(totals[0] or 0), int(totals[1] - (totals[0] or 0))
-    if not toxic or not other:
-        return {}
-    counted = map_batches(examples.select("text", "toxic"), _document_terms,
-                          "term string, toxic bigint, other bigint")
-    counted = counted.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("other").alias("b"))
-    share = toxic / (toxic + other)
-    both = F.col("a") + F.col("b")
-    ratio = 2 * (F.col("a") * F.log(F.col("a") / (both * share))
-                 + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (both * (1 - share))))
-                 .otherwise(0.0))
-    chosen = (counted.where((F.col("a") / toxic > F.col("b") / other) & (F.col("a") > F.col("b")))
-              .withColumn("ratio", ratio).orderBy(F.desc("ratio"), "term").limit(most))
-    return {row.term: row.ratio for row in chosen.select("term", "ratio").collect()}
-
-
-def term_counts(documents: DataFrame, vocabulary: list[str], id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """Rows (doc_id, terms, counts): how often each vocabulary term stands in a whole text."""
-    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    number = {term: i for i, term in enumerate(vocabulary)}
-    single = {term.split(" ")[0] for term in vocabulary}
-
-    def run(batches):
-        cache = PieceCache(lambda pieces: (
-            [t for t in terms(piece) if t in single] or None for piece in pieces))
-        for batch in batches:
-            found: list[Counter] = [Counter() for _ in range(batch.num_rows)]
-            for group in piece_groups(utf8_values(batch.column(1))):
-                cache.prepare(group)
-                for row, pieces in group:
-                    for own in filter(None, map(cache.__getitem__, pieces)):
-                        found[row].update(own)
-            ordered = [sorted((number[t], own[t.split(" ")[0]]) for t in _with_repeats(own)
-                              if t in number) for own in found]
-            yield pa.record_batch(
-                [batch.column(0),
-                 pa.array([[t for t, _ in own] for own in ordered], pa.list_(pa.int32())),
-                 pa.array([[n for _, n in own] for own in ordered], pa.list_(pa.int32()))],
-                ["doc_id", "terms", "counts"])
-
-    return map_batches(rows, run, "doc_id bigint, terms array<int>, counts array<int>")
+def word_counts(text: bytes) -> Counter:
+    """How often each lower-cased word stands in a whole text."""
+    held: Counter = Counter()
+    for part in safe_parts(text):
+        held.update(_WORD.findall(part.decode().lower()))
+    return held
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Rows (digest, doc_id, text, toxic) of at most ``most`` different texts with their mean label."""
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    known = (documents.select("doc_id", digest.alias("digest"))
+             .join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
+             .groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic"))
+             .orderBy("digest").limit(most))
+    chosen = documents.sparkSession.createDataFrame(
+        [tuple(row) for row in known.collect()],  # three numbers for each of ``most`` texts
+        "digest bigint, doc_id bigint, toxic double")
+    return (documents.join(F.broadcast(chosen), "doc_id").where(digest == F.col("digest"))
+            .select("digest", "doc_id", "text", "toxic").dropDuplicates(["digest"]))
+
+
+class Vocabulary:
+    """The words of the examples, with the weight of every word by its rarity."""
+
+    def __init__(self, words: list[str]):
+        self.number = {word: i for i, word in enumerate(words)}
+        self.rarity = np.ones(len(words))
+        self.unknown = 1.0
+
+    def count(self, documents: DataFrame) -> None:
+        """Learn the rarity of words from all documents."""
+        number = documents.sparkSession.sparkContext.broadcast(self.number)
+
+        def run(batches):
+            known = number.value
+            held, texts = np.zeros(len(known), np.int64), 0
+            for batch in batches:
+                for text in utf8_values(batch.column(0)):
+                    words = word_counts(text)
+                    held[[known[word] for word in words if word in known]] += 1
+                    texts += 1
+            found = np.flatnonzero(held)
+            yield pa.record_batch([pa.array(np.append(found, -1)), pa.array(np.append(held[found], texts))],
+                                  ["word", "texts"])
+
+        counted = map_batches(documents.select("text"), run, "word bigint, texts bigint")
+        held = np.zeros(len(self.number) + 1)
+        for row in counted.groupBy("word").agg(F.sum("texts").alias("texts")).toLocalIterator():
+            held[row.word] = row.texts
+        self.rarity = np.log((1 + held[-1]) / (1 + held[:-1])) + 1
+        self.unknown = math.log((1 + held[-1]) / 2) + 1 if held[-1] else 1.0
+
+    def profile(self, text: bytes) -> tuple[np.ndarray, np.ndarray, float]:
+        """Known words of a text, their weights, and the squared length of the others."""
+        counts = word_counts(text)
+        words = np.fromiter((self.number.get(word, -1) for word in counts), np.int64, len(counts))
+        often = 1 + np.log(np.fromiter(counts.values(), float, len(counts)))
+        known = words >= 0
+        others = often[~known] * self.unknown
+        return words[known], often[known] * self.rarity[words[known]], float(others @ others)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def evidence(words: list[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
+    """Log-likelihood ratio of each word, for words that toxic texts hold more often."""
+    flat = np.concatenate([*words, np.zeros(0, np.int64)]).astype(np.int64)
+    lengths = [len(own) for own in words]
+    all_toxic, all_other = toxic.sum(), (1 - toxic).sum()
+    a = np.bincount(flat, np.repeat(toxic, lengths), size)
+    b = np.bincount(flat, np.repeat(1 - toxic, lengths), size)
+    if not all_toxic or not all_other:
+        return np.zeros(size)
+    share = all_toxic / (all_toxic + all_other)
+
+    def part(seen, expected):
+        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-300) / np.maximum(expected, 1e-300)), 0)
+
+    rest = all_toxic + all_other - a - b
+    ratio = 2 * (part(a, (a + b) * share) + part(b, (a + b) * (1 - share))
+                 + part(all_toxic - a, rest * share) + part(all_other - b, rest * (1 - share)))
+    return np.where(a * all_other > b * all_toxic, ratio, 0)
 
 
 class BlockMaxIndex:
-    """Labelled examples in postings by term, with the largest weight per block."""
-
-    def __init__(self, examples: list[tuple[int, int, list[int], list[int]]],
-                 term_weights: np.ndarray):
-        """``examples``: (doc_id, toxic, terms, counts), each with at least one term."""
-        self.term_weights = term_weights
-        # Examples with the same leading terms share blocks, which keeps bounds tight.
-        vectors = sorted(((*e[:2], np.array(e[2]), self.weights(e[2], e[3])) for e in examples),
-                         key=lambda v: (v[2][np.argsort(-v[3], kind="stable")].tolist(), v[0]))
-        self.ids = np.array([v[0] for v in vectors], np.int64)
-        self.toxic = np.array([v[1] for v in vectors], np.int64)
-        self.blocks = -(-len(vectors) // BLOCK)
-        term = np.concatenate([v[2] for v in vectors] or [np.zeros(0, np.int64)]).astype(np.int64)
-        self.weight = np.concatenate([v[3] for v in vectors] or [np.zeros(0)])
-        self.example = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
-        cell = term * self.blocks + self.example // BLOCK
-        order = np.argsort(cell, kind="stable")
-        self.weight, self.example, cell = self.weight[order], self.example[order], cell[order]
-        cells = len(term_weights) * self.blocks
-        self.starts = np.searchsorted(cell, np.arange(cells + 1))
-        self.largest = np.zeros(cells)
-        np.maximum.at(self.largest, cell, self.weight)
-        self.largest = self.largest.reshape(len(term_weights), self.blocks)
-
-    def weights(self, terms_: list[int], counts: list[int]) -> np.ndarray:
-        """TF-IDF weights of a text, scaled to length one."""
-        raw = (1 + np.log(np.asarray(counts, float))) * self.term_weights[terms_]
-        return raw / math.sqrt(float(raw @ raw))
-
-    def nearest(self, terms_: list[int], counts: list[int], k: int) -> list[tuple[int, float]]:
-        """Row and cosine of the k most similar examples, the smaller id first on ties."""
-        query = self.weights(terms_, counts)
-        bounds = query @ self.largest[terms_]
-        best: list[tuple[float, int, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] + 1e-9 < -best[-1][0]:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms_, query):
-                cell = term * self.blocks + block
-                part = slice(self.starts[cell], self.starts[cell + 1])
-                scores[self.example[part] - block * BLOCK] += weight * self.weight[part]
-            rows = np.flatnonzero(scores)
-            best = sorted(best + [(-round(float(scores[r]), 9), int(self.ids[block * BLOCK + r]),
-                                   block * BLOCK + int(r)) for r in rows])[:k]
-        return [(row, -score) for score, _, row in best]
+    """Labelled examples in postings by word, with the largest weight in every block."""
+
+    def __init__(self, profiles: list[tuple[np.ndarray, np.ndarray, float]], toxic: np.ndarray,
+                 names: np.ndarray, size: int):
+        """``profiles``: see ``Vocabulary.profile``; ``names`` identify the examples."""
+        self.extra = np.sqrt(1 + np.maximum(evidence([own[0] for own in profiles], toxic, size) - CHANCE, 0))
+        vectors = [self._unit(*own) for own in profiles]
+        # Examples with the same heaviest word share blocks, which keeps bounds tight.
+        leading = [own[0][vector.argmax()] if len(vector) else -1 for own, vector in zip(profiles, vectors)]
+        order = np.lexsort((names, leading))
+        self.toxic, self.names = toxic[order], names[order]
+        self.share = float(toxic.mean()) if len(toxic) else 0.0
+        self.blocks = max(-(-len(order) // BLOCK), 1)
+        words = np.concatenate([profiles[i][0] for i in order] or [np.zeros(0, np.int64)])
+        weight = np.concatenate([vectors[i] for i in order] or [np.zeros(0)])
+        example = np.repeat(np.arange(len(order)), [len(vectors[i]) for i in order])
+        common = np.flatnonzero(np.bincount(words, minlength=size) > COMMON_SHARE * len(order))
+        self.row = np.full(size, -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), self.blocks * BLOCK))
+        full = self.row[words] >= 0
+        self.common[self.row[words[full]], example[full]] = weight[full]
+        words, weight, example = words[~full], weight[~full], example[~full]
+        cell = words * self.blocks + example // BLOCK
+        sorted_ = np.argsort(cell, kind="stable")
+        self.weight, self.example = weight[sorted_], example[sorted_].astype(np.int32)
+        cells, starts = np.unique(cell[sorted_], return_index=True)
+        self.starts = np.append(starts, len(sorted_))
+        self.largest = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0)
+        self.block = (cells % self.blocks).astype(np.int32)
+        self.word_cells = np.searchsorted(cells, np.arange(size + 1) * self.blocks)
+
+    def _unit(self, words: np.ndarray, weights: np.ndarray, others: float) -> np.ndarray:
+        weights = weights * self.extra[words]
+        return weights / math.sqrt(float(weights @ weights) + others) if len(weights) else weights
+
+    def nearest(self, profiles: list[tuple[np.ndarray, np.ndarray, float]], k: int,
+                without: list[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and cosines of each text's k most similar examples, ties for the last place included.
+
+        Examples that share no word are never near; ``without`` names one to
+        leave out for each text.
+        """
+        for start in range(0, len(profiles), TEXTS_AT_ONCE):
+            part = profiles[start:start + TEXTS_AT_ONCE]
+            queries = [self._unit(*profile) for profile in part]
+            common = np.zeros((len(part), len(self.common)))
+            for own, (words, _, _), query in zip(common, part, queries):
+                rows = self.row[words]
+                own[rows[rows >= 0]] = query[rows >= 0]
+            for at, scores in enumerate(common @ self.common):
+                rare = self.row[part[at][0]] < 0
+                yield self._best(scores, part[at][0][rare], queries[at][rare], k,
+                                 without[start + at] if without else None)
+
+    def _best(self, scores: np.ndarray, words: np.ndarray, query: np.ndarray, k: int,
+              without: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Adds the rarer words to the scores, block by block from the best bound down."""
+        first, last = self.word_cells[words], self.word_cells[words + 1]
+        cells = _ranges(first, last)
+        query = np.repeat(query, last - first)
+        block = self.block[cells]
+        by_block = scores.reshape(self.blocks, BLOCK)
+        bounds = by_block.max(axis=1) + np.bincount(block, query * self.largest[cells], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        done, step, kth = 0, 8, 0.0
+        while done < len(order) and bounds[order[done]] > 0 and bounds[order[done]] + 1e-9 >= kth:
+            opened = np.zeros(self.blocks, bool)
+            opened[order[done:done + step]] = True
+            own = opened[block]
+            starts, ends = self.starts[cells[own]], self.starts[cells[own] + 1]
+            postings = _ranges(starts, ends)
+            scores += np.bincount(self.example[postings], np.repeat(query[own], ends - starts)
+                                  * self.weight[postings], len(scores))
+            if without is not None:
+                scores[:len(self.names)][self.names == without] = 0
+            done, step = done + step, 2 * step
+            seen = by_block[order[:done]].ravel()
+            if k < len(seen):
+                kth = np.partition(seen, -k)[-k]
+        blocks = np.sort(order[:done])
+        seen = by_block[blocks]
+        at, within = np.nonzero((seen > 0) & (seen >= kth - 1e-9))
+        return blocks[at] * BLOCK + within, seen[at, within]
+
+    def votes(self, found: tuple[np.ndarray, np.ndarray]) -> float:
+        """Share of toxic votes, weighted by similarity; the average share without any."""
+        rows, scores = found
+        return float(scores @ self.toxic[rows] / scores.sum()) if len(rows) else self.share
+
+    def named(self, found: tuple[np.ndarray, np.ndarray], most: int) -> list[dict]:
+        """The best examples found, by the documents that name them."""
+        rows, scores = found
+        best = np.lexsort((self.names[rows], -scores))[:most]
+        return [{"doc_id": name, "toxic": toxic, "similarity": score} for name, toxic, score in zip(
+            self.names[rows[best]].tolist(), self.toxic[rows[best]].tolist(), scores[best].tolist())]
+
+
+def fit_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve that gives the labels' probability."""
+    if not len(votes):
+        return 0.0, -math.inf
+    # Labels drawn in a little, so that separable votes don't give an endless slope.
+    low, high = 1 / ((1 - toxic).sum() + 2), 1 - 1 / (toxic.sum() + 2)
+    target = low + toxic * (high - low)
+    x = np.column_stack([votes, np.ones(len(votes))])
+    curve = np.array([0.0, math.log(target.mean() / (1 - target.mean()))])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ curve))
+        slope = x.T @ (p - target) + 1e-3 * np.array([curve[0], 0])
+        bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-3, 1e-9])
+        curve = curve - np.clip(np.linalg.solve(bend, slope), -4, 4)
+    return float(curve[0]), float(curve[1])
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
@@ -205,49 +269,70 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, max_examples: int =
                     text_col: str = "text") -> DataFrame:
     """Rows (doc_id, score, evidence), one per document.
 
-    ``labels`` has rows (doc_id, toxic) to learn from.
+    ``labels`` has rows (doc_id, toxic) to learn from.  ``evidence`` lists the
+    nearest examples, ``neighbours`` at most, by one document each that holds
+    their text.
     """
-    spark = documents.sparkSession
-    chosen = (labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    known = spark.createDataFrame([tuple(r) for r in chosen.collect()],
-                                  "doc_id bigint, toxic int")  # at most max_examples small rows
+    context = documents.sparkSession.sparkContext
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    examples = staged(texts.join(F.broadcast(known), "doc_id").select("text", "toxic")
-                      .repartition(spark.sparkContext.defaultParallelism), "examples")
-    learned = learn_terms(examples)
-    profiles = staged(term_counts(texts, list(learned)), "term-counts")
-    held = dict(profiles.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    total = profiles.count()
-    idf = np.array([math.log((1 + total) / (1 + held.get(t, 0))) + 1
-                    for t in range(len(learned))])
-    weights = idf * np.sqrt(np.array(list(learned.values())))
-    rows = [tuple(r) for r in profiles.join(F.broadcast(known), "doc_id").where(
-        F.size("terms") > 0).select("doc_id", "toxic", "terms", "counts").collect()]
-    index = BlockMaxIndex(rows, weights)
-    labelled = examples.agg(F.count("*"), F.sum("toxic")).first()
-    without = labelled[0] - len(rows)
-    base = ((labelled[1] or 0) - int(index.toxic.sum())) / without if without > 0 else 0.0
-    shared = spark.sparkContext.broadcast(index)
+    examples = staged(labelled_texts(texts, labels, max_examples), "examples")
+    rows = examples.collect()  # at most max_examples texts
+    vocabulary = Vocabulary(sorted({word for row in rows for word in word_counts((row.text or "").encode())}))
+    vocabulary.count(texts)
+    profiles = [vocabulary.profile((row.text or "").encode()) for row in rows]
+    toxic = np.array([row.toxic for row in rows], float)
+    names = np.array([row.doc_id for row in rows], np.int64)
+    fold = {row.digest: row.digest % FOLDS for row in rows}
+    folds = np.array([fold[row.digest] for row in rows], np.int64)
+    # The last index learns from all folds, each other one from all but its own.
+    learned = [np.flatnonzero(folds != left_out) for left_out in range(FOLDS + 1)]
+    indexes = [context.broadcast(BlockMaxIndex([profiles[i] for i in own], toxic[own], names[own],
+                                               len(vocabulary.number))) for own in learned]
+    shared = context.broadcast((vocabulary, fold))
+
+    def cross_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Votes on every example in each index that holds it, without itself."""
+        vocabulary, fold = shared.value
+        for batch in batches:
+            digests, ids, labels = (batch.column(name).to_pylist() for name in ("digest", "doc_id", "toxic"))
+            profiles = [vocabulary.profile(text) for text in utf8_values(batch.column("text"))]
+            for number, index in enumerate(indexes):
+                own = [i for i, digest in enumerate(digests) if fold[digest] != number]
+                found = index.value.nearest([profiles[i] for i in own], neighbours, [ids[i] for i in own])
+                yield pa.record_batch(
+                    [pa.array([number] * len(own), pa.int64()),
+                     pa.array([index.value.votes(near) for near in found], pa.float64()),
+                     pa.array([labels[i] for i in own], pa.float64())], ["number", "votes", "toxic"])
+
+    votes = np.array([tuple(row) for row in map_batches(
+        examples.repartition(context.defaultParallelism, "digest"), cross_votes,
+        "number bigint, votes double, toxic double").collect()]).reshape(-1, 3)
+    votes = votes[np.lexsort(votes.T)]  # the order of the sums stays the same
+    curves = [fit_curve(*votes[votes[:, 0] == number, 1:].T) for number in range(FOLDS + 1)]
 
     def run(batches):
-        index = shared.value
+        vocabulary, fold = shared.value
         for batch in batches:
-            scores, evidence = [], []
-            for own, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                near = index.nearest(own, counts, neighbours) if own else []
-                votes = sum(similarity for _, similarity in near)
-                toxic = sum(similarity for row, similarity in near if index.toxic[row])
-                scores.append((toxic + BASE_WEIGHT * base) / (votes + BASE_WEIGHT))
-                evidence.append([{"doc_id": int(index.ids[row]), "toxic": int(index.toxic[row]),
-                                  "similarity": similarity} for row, similarity in near])
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()),
-                                       ("similarity", pa.float64())]))
-            yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()),
-                                   pa.array(evidence, kind)], ["doc_id", "score", "evidence"])
-
-    return map_batches(profiles, run, "doc_id bigint, score double, evidence "
-                                    "array<struct<doc_id:bigint,toxic:int,similarity:double>>")
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                profiles = [vocabulary.profile(text) for text in utf8_values(part.column(1))]
+                numbers = np.array([fold.get(digest, FOLDS) for digest in part.column(2).to_pylist()])
+                scores, near = [0.0] * len(numbers), [None] * len(numbers)
+                for number in np.unique(numbers).tolist():
+                    index, (slope, offset) = indexes[number].value, curves[number]
+                    own = np.flatnonzero(numbers == number).tolist()
+                    for row, found in zip(own, index.nearest([profiles[i] for i in own], neighbours)):
+                        reached = slope * index.votes(found) + offset
+                        scores[row] = 1 / (1 + math.exp(-reached)) if reached > -700 else 0.0
+                        near[row] = index.named(found, neighbours)
+                kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.float64()),
+                                           ("similarity", pa.float64())]))
+                yield pa.record_batch([part.column(0), pa.array(scores, pa.float64()),
+                                       pa.array(near, kind)], ["doc_id", "score", "evidence"])
+
+    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
+    return map_batches(texts.select("doc_id", "text", digest), run, "doc_id bigint, score double, evidence "
+                       "array<struct<doc_id:bigint,toxic:double,similarity:double>>")
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -210,20 +210,77 @@ def test_few_labels_tell_toxic_texts_apart(spark):
     assert max(got[i] for i in range(24, 60) if i % 4) < min(got[i] for i in range(24, 60, 4))
 
 
-def test_block_max_search_equals_all_cosines():
+def made_up_labels(spark, rows=160, flipped=None, shift=0):
+    """Texts of which every fourth holds a marked word, and their labels."""
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ani", "oru", "eli", "uto", "ima")]
+    texts = [" ".join(rng.choices(words, k=rng.randint(5, 40)) + ["vexil"] * (i % 4 == 0))
+             for i in range(rows)]
+    texts[9] = texts[8]  # equal texts with different labels
+    docs = spark.createDataFrame([(i + shift, text) for i, text in enumerate(texts)],
+                                 "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i + shift, int((i % 4 == 0) != (i == flipped))) for i in range(120)],
+                                   "doc_id bigint, toxic int")
+    return texts, docs, labels
+
+
+def test_own_label_and_ids_do_not_change_a_score(spark):
+    _, docs, labels = made_up_labels(spark)
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels).collect()}
+    assert scores[8] == scores[9]
+    for own in (4, 5):
+        changed = toxicity.toxicity_scores(docs, made_up_labels(spark, flipped=own)[2]).collect()
+        assert {r.doc_id: r.score for r in changed}[own] == scores[own]
+        assert any(r.score != scores[r.doc_id] for r in changed)
+    _, docs, labels = made_up_labels(spark, shift=1000)
+    for r in toxicity.toxicity_scores(docs, labels).collect():
+        assert r.score == pytest.approx(scores[r.doc_id - 1000], abs=1e-9)
+
+
+def test_evidence_equals_cosines_over_all_words(spark):
+    texts, docs, labels = made_up_labels(spark)
+    got = {r.doc_id: r.evidence for r in toxicity.toxicity_scores(docs, labels).collect()}
+    counts = [Counter(text.split()) for text in texts]
+    held = Counter(word for own in counts for word in own)
+    rarity = {word: np.log((1 + len(texts)) / (1 + n)) + 1 for word, n in held.items()}
+    known = {text: np.mean([i % 4 == 0 for i in range(120) if texts[i] == text]) for text in texts[:120]}
+
+    def extra(word):
+        """Weight by the likelihood ratio of a two-by-two table."""
+        toxic = np.array(list(known.values()))
+        holds = np.array([word in text.split() for text in known], float)
+        table = np.array([[(h * t).sum() for t in (toxic, 1 - toxic)] for h in (holds, 1 - holds)])
+        expected = table.sum(axis=1, keepdims=True) * table.sum(axis=0) / table.sum()
+        if not table[0].sum() or table[0, 0] <= expected[0, 0]:
+            return 1.0
+        ratio = 2 * sum(o * np.log(o / e) for o, e in zip(table.ravel(), expected.ravel()) if o)
+        return np.sqrt(1 + max(ratio - toxicity.CHANCE, 0))
+
+    names = sorted(held)
+    weights = np.array([extra(word) * rarity[word] for word in names])
+    vectors = np.array([[(1 + np.log(own[word])) if word in own else 0 for word in names]
+                        for own in counts]) * weights
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for i in range(120, 160):  # not learned from
+        cosines = sorted((float(vectors[i] @ vectors[texts.index(text)]) for text in known), reverse=True)
+        assert [e.similarity for e in got[i]] == pytest.approx(cosines[:toxicity.NEIGHBOURS], abs=1e-9)
+
+
+def test_block_max_search_skips_no_near_example():
     rng = np.random.default_rng(3)
-    idf = rng.uniform(1, 5, 40)
-    rows = [(i, i % 2, sorted(rng.choice(40, 4, replace=False).tolist()),
-             rng.integers(1, 5, 4).tolist()) for i in range(500)]
-    index = toxicity.BlockMaxIndex(rows, idf)
-    full = np.zeros((500, 40))
-    for i, _, terms, counts in rows:
-        full[i, terms] = index.weights(terms, counts)
-    for i in range(0, 500, 50):
-        near = index.nearest(*rows[i][2:], 10)
-        cosines = np.round(full @ full[i], 9)
-        best = sorted(range(500), key=lambda j: (-cosines[j], j))[:10]
-        assert [int(index.ids[row]) for row, _ in near] == best
+    profiles = [(np.sort(rng.choice(300, n, replace=False)), rng.uniform(1, 5, n), 1.0)
+                for n in rng.integers(1, 30, 1500)]
+    toxic = rng.integers(0, 2, 1500).astype(float)
+    index = toxicity.BlockMaxIndex(profiles, toxic, np.arange(1500), 300)
+    full = np.zeros((1500, 300))
+    for row, own in zip(full, profiles):
+        row[own[0]] = index._unit(*own)
+    some = list(range(0, 1500, 50))
+    for i, (rows, scores) in zip(some, index.nearest([profiles[i] for i in some], 10, some)):
+        cosines = full @ full[i]
+        cosines[i] = 0
+        assert np.allclose(np.sort(scores)[::-1][:10], np.sort(cosines)[::-1][:10])
+        assert np.allclose(cosines[index.names[rows]], scores)
 
 
 def test_main_text_of_pages(spark):
