@@ -247,6 +247,32 @@ class BlockMaxIndex:
             self.names[rows[best]].tolist(), self.toxic[rows[best]].tolist(), scores[best].tolist())]
 
 
+class Examples:
+    """All labelled examples, and indexes without one fold each.
+
+    Only texts' words travel to the tasks; an index is built where it is used.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, rows: list):
+        """``rows`` have (digest, doc_id, text, toxic)."""
+        self.vocabulary = vocabulary
+        self.fold = {row.digest: row.digest % FOLDS for row in rows}
+        self._folds = np.array(list(self.fold.values()), np.int64)
+        self._profiles = [(words.astype(np.int32), weights, others) for words, weights, others in (
+            vocabulary.profile((row.text or "").encode()) for row in rows)]
+        self._toxic = np.array([row.toxic for row in rows], float)
+        self._names = np.array([row.doc_id for row in rows], np.int64)
+        self._indexes: dict[int, BlockMaxIndex] = {}
+
+    def without(self, fold: int) -> BlockMaxIndex:
+        """The index learned from all other folds; from all folds if there is no such fold."""
+        if fold not in self._indexes:
+            own = np.flatnonzero(self._folds != fold)
+            self._indexes[fold] = BlockMaxIndex([self._profiles[i] for i in own], self._toxic[own],
+                                                self._names[own], len(self.vocabulary.number))
+        return self._indexes[fold]
+
+
 def fit_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve that gives the labels' probability."""
     if not len(votes):
@@ -279,29 +305,21 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, max_examples: int =
     rows = examples.collect()  # at most max_examples texts
     vocabulary = Vocabulary(sorted({word for row in rows for word in word_counts((row.text or "").encode())}))
     vocabulary.count(texts)
-    profiles = [vocabulary.profile((row.text or "").encode()) for row in rows]
-    toxic = np.array([row.toxic for row in rows], float)
-    names = np.array([row.doc_id for row in rows], np.int64)
-    fold = {row.digest: row.digest % FOLDS for row in rows}
-    folds = np.array([fold[row.digest] for row in rows], np.int64)
-    # The last index learns from all folds, each other one from all but its own.
-    learned = [np.flatnonzero(folds != left_out) for left_out in range(FOLDS + 1)]
-    indexes = [context.broadcast(BlockMaxIndex([profiles[i] for i in own], toxic[own], names[own],
-                                               len(vocabulary.number))) for own in learned]
-    shared = context.broadcast((vocabulary, fold))
+    shared = context.broadcast(Examples(vocabulary, rows))
 
     def cross_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Votes on every example in each index that holds it, without itself."""
-        vocabulary, fold = shared.value
+        known = shared.value
         for batch in batches:
             digests, ids, labels = (batch.column(name).to_pylist() for name in ("digest", "doc_id", "toxic"))
-            profiles = [vocabulary.profile(text) for text in utf8_values(batch.column("text"))]
-            for number, index in enumerate(indexes):
-                own = [i for i, digest in enumerate(digests) if fold[digest] != number]
-                found = index.value.nearest([profiles[i] for i in own], neighbours, [ids[i] for i in own])
+            profiles = [known.vocabulary.profile(text) for text in utf8_values(batch.column("text"))]
+            for number in range(FOLDS + 1):
+                index = known.without(number)
+                own = [i for i, digest in enumerate(digests) if known.fold[digest] != number]
+                found = index.nearest([profiles[i] for i in own], neighbours, [ids[i] for i in own])
                 yield pa.record_batch(
                     [pa.array([number] * len(own), pa.int64()),
-                     pa.array([index.value.votes(near) for near in found], pa.float64()),
+                     pa.array([index.votes(near) for near in found], pa.float64()),
                      pa.array([labels[i] for i in own], pa.float64())], ["number", "votes", "toxic"])
 
     votes = np.array([tuple(row) for row in map_batches(
@@ -311,15 +329,15 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, max_examples: int =
     curves = [fit_curve(*votes[votes[:, 0] == number, 1:].T) for number in range(FOLDS + 1)]
 
     def run(batches):
-        vocabulary, fold = shared.value
+        known = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                profiles = [vocabulary.profile(text) for text in utf8_values(part.column(1))]
-                numbers = np.array([fold.get(digest, FOLDS) for digest in part.column(2).to_pylist()])
+                profiles = [known.vocabulary.profile(text) for text in utf8_values(part.column(1))]
+                numbers = np.array([known.fold.get(digest, FOLDS) for digest in part.column(2).to_pylist()])
                 scores, near = [0.0] * len(numbers), [None] * len(numbers)
                 for number in np.unique(numbers).tolist():
-                    index, (slope, offset) = indexes[number].value, curves[number]
+                    index, (slope, offset) = known.without(number), curves[number]
                     own = np.flatnonzero(numbers == number).tolist()
                     for row, found in zip(own, index.nearest([profiles[i] for i in own], neighbours)):
                         reached = slope * index.votes(found) + offset
