@@ -7,7 +7,9 @@ lowest rank.  Merging it changes three leaves, which are updated up to the
 root in logarithmic time; the word is done when no pair can be merged.
 
 The trees of many words of like length lie side by side in NumPy arrays and
-take their steps together.  Normalising and splitting texts into words
+take their steps together.  A very long word has a tree to itself and merges all
+its pairs of the lowest rank in one step, unless a merge would make a pair of
+lower rank, which has to come next.  Normalising and splitting texts into words
 follows the tokenizer file through the ``tokenizers`` library.
 
 Null and empty texts have no tokens and decode to the empty text.  Repeated
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.llm.pieces import (
-    CACHE_ENTRIES, PieceCache, piece_groups, tokenizer_file, utf8_values)
+    CACHE_BYTES, PieceCache, entry_bytes, piece_groups, tokenizer_file, utf8_values)
 from auditflow.llm.workers import map_batches
 
 WORD_BPE = "word_bpe_49k.json"
@@ -38,6 +40,7 @@ WORD_BPE = "word_bpe_49k.json"
 _NONE = np.iinfo(np.int64).max
 _POSITION_BITS = 32
 _TREE_CELLS = 1 << 20  # leaves of all trees that are built at once
+_LONG_WORD = 4096
 
 
 def byte_symbols() -> list[str]:
@@ -78,6 +81,9 @@ class SegmentTreeBpe:
         out: list = [None] * len(words)
         widths: dict[int, list[int]] = {}
         for i, word in enumerate(words):
+            if len(word) > _LONG_WORD:
+                out[i] = self._merge_long(word)
+                continue
             widths.setdefault(max(1, (len(word) - 1).bit_length()), []).append(i)
         for bits, members in widths.items():
             step = max(1, _TREE_CELLS >> bits)
@@ -90,6 +96,56 @@ class SegmentTreeBpe:
                     out[i] = data[start:end]
         return out
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of pairs; the number of rules if there is none."""
+        key = left * self.size + right
+        at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
+        found = (self._keys[at] == key) & (left >= 0) & (right >= 0)
+        return np.where(found, self._ranks[at], len(self._keys)).astype(np.int32)
+
+    def _merge_long(self, word: bytes) -> bytes:
+        """Token ids of one long word, with a tree of ranks alone."""
+        length, none = len(word), len(self._keys)
+        leaves = 1 << (length - 1).bit_length()
+        symbols = np.append(self._inside[np.frombuffer(word, np.uint8)], -1)  # ends on no symbol
+        symbols[length - 1] = self._last[word[-1]]
+        after, before = np.arange(1, length + 2), np.arange(-1, length)
+        tree = np.full(2 * leaves, none, np.int32)
+        tree[leaves:leaves + length] = self._rank(symbols[:-1], symbols[1:])
+        level = leaves
+        while level > 1:
+            tree[level // 2:level] = np.minimum(tree[level:2 * level:2], tree[level + 1:2 * level:2])
+            level //= 2
+        while (lowest := tree[1]) < none:
+            nodes = np.ones(1, np.int64)
+            while nodes[0] < leaves:  # down to all leaves of the lowest rank, from left to right
+                nodes = np.column_stack([2 * nodes, 2 * nodes + 1]).ravel()
+                nodes = nodes[tree[nodes] == lowest]
+            at = nodes - leaves
+            # Of pairs that overlap in a row, such as "aaaa", every other one is merged.
+            number = np.arange(len(at))
+            heads = np.append(True, at[1:] != after[at[:-1]])
+            at = at[(number - np.maximum.accumulate(np.where(heads, number, 0))) % 2 == 0]
+            new = np.full(len(at), self._merged[lowest])
+            beside = np.concatenate([self._rank(new, symbols[after[after[at]]]), self._rank(new, new),
+                                     self._rank(symbols[before[at]], new)])
+            if beside.min() < lowest:
+                at, new = at[:1], new[:1]
+            gone = after[at]
+            symbols[at], symbols[gone] = new, -1
+            after[at] = after[gone]
+            before[after[at]] = at
+            left = before[at]
+            changed = np.unique(np.concatenate([at, left[left >= 0]]))
+            tree[leaves + gone] = none
+            tree[leaves + changed] = self._rank(symbols[changed], symbols[after[changed]])
+            nodes = np.unique(np.concatenate([gone, changed]) + leaves >> 1)
+            while nodes[0]:
+                tree[nodes] = np.minimum(tree[2 * nodes], tree[2 * nodes + 1])
+                nodes >>= 1
+                nodes = nodes[np.append(True, nodes[1:] != nodes[:-1])]
+        return symbols[symbols >= 0].astype("<u4").tobytes()
+
     def _merge(self, words: list[bytes], leaves: int) -> tuple[np.ndarray, np.ndarray]:
         n = len(words)
         lengths = np.fromiter(map(len, words), np.int64, n)
@@ -178,6 +234,7 @@ class WordBpe:
                  **{i: s for s, i in self._special.items()}}
         self.tokens = [names.get(i, "").encode() for i in range(max(names) + 1)]
         self._words_known: dict = {}
+        self._words_held = 0
         self.ids = PieceCache(self.encode_pieces)
 
     def _words(self, piece: bytes) -> list:
@@ -202,10 +259,12 @@ class WordBpe:
         """Token ids of each piece as little-endian unsigned 32-bit integers."""
         split = [self._words(piece) for piece in pieces]
         known = self._words_known
-        if len(known) > CACHE_ENTRIES // 2:
+        if self._words_held > CACHE_BYTES // 2:
             known.clear()
+            self._words_held = 0
         known.update((i, i.to_bytes(4, "little")) for i in self._special.values())
         words = list(set(chain.from_iterable(split)).difference(known))
+        self._words_held += entry_bytes(words)
         known.update(zip(words, self.merger.encode(words)))
         return (known[own[0]] if len(own) == 1 else b"".join(map(known.__getitem__, own))
                 for own in split)

@@ -13,7 +13,8 @@ import re
 from collections.abc import Iterable, Iterator
 
 GROUP_BYTES = 4 << 20
-CACHE_ENTRIES = 1_000_000
+CACHE_BYTES = 150 << 20
+ENTRY_BYTES = 200  # of an entry besides what its length adds
 
 _SPACE = re.compile(rb"[ \t\n\r\x0b\x0c]")
 
@@ -63,24 +64,35 @@ def piece_groups(texts: Iterable[bytes],
         yield group
 
 
+def entry_bytes(pieces: list[bytes]) -> int:
+    """About what cache entries for these pieces take."""
+    return ENTRY_BYTES * len(pieces) + 5 * sum(map(len, pieces))
+
+
 class PieceCache(dict):
-    """What each piece is worth, learned in batches and bounded in size."""
+    """What each piece is worth, learned in batches and bounded in bytes.
+
+    A piece's worth takes a few times its length at most, such as its token ids.
+    """
 
-    def __init__(self, learn, entries: int = CACHE_ENTRIES):
+    def __init__(self, learn, most: int = CACHE_BYTES):
         super().__init__()
         self._learn = learn
-        self._entries = entries
+        self._most = most
+        self._held = 0
 
     def prepare(self, group: list[tuple[int, list[bytes]]]) -> None:
         """Make every piece of the group present."""
-        if len(self) > self._entries:
+        if self._held > self._most:
             self.clear()
+            self._held = 0
         new = set()
         for _, pieces in group:
             new.update(pieces)
         new.difference_update(self.keys())
         if new:
             new = list(new)
+            self._held += entry_bytes(new)
             self.update(zip(new, self._learn(new)))
 
 
