@@ -27,7 +27,7 @@ from auditflow.llm.workers import map_batches
 
 BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
 PART_CHARS = 1 << 18
-GROUP_ROWS = 256
+GROUP_CHARS = 1 << 20
 LONG_RUN = 10_000  # characters of white space in a row
 
 # How these vocabularies split a text before merging.
@@ -89,9 +89,14 @@ def encode(documents: DataFrame, tokenizer: str = BYTE_BPE, id_col: str = "doc_i
     def run(batches):
         encoders = load_byte_bpe(tokenizer_file(tokenizer))
         for batch in batches:
-            for at in range(0, batch.num_rows, GROUP_ROWS):
-                names, texts = batch.slice(at, GROUP_ROWS).columns
-                ids = [text_ids(encoders, text.as_py() or "") for text in texts]
-                yield pa.record_batch([names, pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ids, size, done = [], 0, 0
+            for row, text in enumerate(batch.column(1), 1):
+                text = text.as_py() or ""
+                ids.append(text_ids(encoders, text))
+                size += len(text)
+                if size > GROUP_CHARS or row == batch.num_rows:
+                    yield pa.record_batch([batch.column(0).slice(done, len(ids)),
+                                           pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                    ids, size, done = [], 0, row
 
     return map_batches(rows, run, "doc_id bigint, ids binary")

@@ -128,11 +128,14 @@ def write_training_order(sequences: DataFrame, output: str, seed: int = 0,
     def compressed(tokens: pd.Series) -> pd.Series:
         return tokens.map(zstandard.ZstdCompressor().compress)
 
-    shards = -(-total // shard_slots)
+    shards = max(1, -(-total // shard_slots))
+    # Each task writes a range of shards; the session sets the number of tasks, as for any shuffle.
+    tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    task_slots = -(-shards // tasks) * shard_slots
     ordered = (place.join(F.broadcast(files), "file")
                .select(slot(F.col("start") + F.col("row")).alias("slot"), "n_tokens", "doc_ids",
                        compressed("tokens").alias("tokens"))
-               .repartitionById(max(1, shards), F.expr(f"cast(slot div {shard_slots} as int)"))
+               .repartitionById(tasks, F.expr(f"cast(slot div {task_slots} as int)"))
                .sortWithinPartitions("slot"))
 
     def write(batches):
