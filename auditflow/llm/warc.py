@@ -1,11 +1,15 @@
 """Metadata and plain-text records derived from WARC responses.
 
-Each response record gives two linked records: ``metadata`` with all header
-fields of the source record and of its HTTP message, and ``conversion`` with
-the page's text.  Both keep the
-target URI and date of the source, refer to it by its record id and carry
-its payload digest; both have block digests of their own.  Their record ids
-follow from the source's id, so a repeated run writes the same records.
+Each response record gives a ``metadata`` record with all header fields of the
+source record and of its HTTP message and, if it holds text, a ``conversion``
+record with what a reader sees of it.  Responses of other types, such as images,
+have no text to convert.  Both keep the target URI and date of the source, refer
+to it by its record id and carry its payload digest; both have block digests of
+their own.  Their record ids follow from the source's id, so a repeated run
+writes the same records.
+
+The character set is the one that the HTTP header names, else the one that the
+page names itself, else UTF-8.
 
 Chunked transfer and gzip or deflate compression are undone before the text is
 extracted.  Crawlers often store a body decoded under its old headers, so one
@@ -42,6 +46,10 @@ _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fig
 _TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
 _CHUNK = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_PAGE_CHARSET = re.compile(rb"<meta\b[^>]*?charset\s*=\s*[\"']?([\w.:-]+)"
+                           rb"|<\?xml\b[^>]*?encoding\s*=\s*[\"']([\w.:-]+)", re.I)
+_PAGE_HEAD = 4096  # bytes in which a page names its character set
+_TEXT_TYPE = re.compile(r"\s*(?:text/|application/(?:[\w.+-]+\+)?(?:xml|xhtml|json)\b)|\s*$|\s*;", re.I)
 
 
 def plain_text(page: str) -> str:
@@ -120,14 +128,17 @@ def sha1(data: bytes) -> str:
 
 def _decoded(payload: bytes, content_type: str) -> str:
     found = _CHARSET.search(content_type)
+    name = found[1] if found else ""
+    if not found and (found := _PAGE_CHARSET.search(payload, 0, _PAGE_HEAD)):
+        name = (found[1] or found[2]).decode()
     try:
-        return payload.decode(found[1] if found else "utf-8", "replace")
+        return payload.decode(name or "utf-8", "replace")
     except LookupError:
         return payload.decode("utf-8", "replace")
 
 
 def derived_records(source: dict[str, str], block: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of the metadata and the conversion record of one response."""
+    """Headers and block of the metadata record of one response, and of its conversion if any."""
     status, fields, payload = http_message(block)
     headers = dict(fields)
     if "chunked" in headers.get("transfer-encoding", "").lower():
@@ -141,19 +152,19 @@ def derived_records(source: dict[str, str], block: bytes) -> Iterator[tuple[dict
     for coding in reversed(headers.get("content-encoding", "").lower().split(",")):
         if coding.strip() in ("gzip", "x-gzip", "deflate"):
             body = decompressed(body, coding.strip())
-    text = plain_text(_decoded(body, headers.get("content-type", "")))
-    ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source['WARC-Record-ID'] + kind)}>"
-           for kind in ("metadata", "conversion")}
-    for kind, other, content_type, own in (
-            ("metadata", "conversion", "application/warc-fields",
-             "".join(f"{name}: {value}\r\n" for name, value in facts)),
-            ("conversion", "metadata", "text/plain; charset=utf-8", text)):
+    content_type = headers.get("content-type", "")
+    records = [("metadata", "application/warc-fields",
+                "".join(f"{name}: {value}\r\n" for name, value in facts),
+                ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address"))]
+    if _TEXT_TYPE.match(content_type):
+        records.append(("conversion", "text/plain; charset=utf-8",
+                        plain_text(_decoded(body, content_type)), ("WARC-Target-URI", "WARC-Date")))
+    for kind, content_type, own, names in records:
         data = own.encode()
-        kept = {name: source[name] for name in ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address")
-                if source.get(name)}
-        yield {"WARC-Type": kind, "WARC-Record-ID": ids[kind],
-               "WARC-Refers-To": source["WARC-Record-ID"], "WARC-Concurrent-To": ids[other],
-               **kept, "WARC-Source-Payload-Digest": digest, "WARC-Block-Digest": sha1(data),
+        kept = {name: source[name] for name in names if source.get(name)}
+        record_id = uuid.uuid5(uuid.NAMESPACE_URL, source["WARC-Record-ID"] + kind)
+        yield {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{record_id}>",
+               "WARC-Refers-To": source["WARC-Record-ID"], **kept, "WARC-Source-Payload-Digest": digest, "WARC-Block-Digest": sha1(data),
                "Content-Type": content_type, "Content-Length": str(len(data))}, data
 
 
