@@ -31,6 +31,7 @@ from auditflow.llm.workers import map_batches
 
 RUN_SENTENCES = 3
 LEAST_WORDS = 12
+MOST_HOT_RUNS = 1_000  # runs that are joined by broadcast, at most
 LONGEST_SENTENCE = 16  # words
 CUT_WINDOW = 8  # words; also the longest piece between two cuts
 
@@ -108,10 +109,17 @@ def remove_repeated_passages(documents: DataFrame, run_sentences: int = RUN_SENT
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     runs = staged(_runs(texts, run_sentences, least_words), "sentence-runs")
     at = F.struct("doc_id", "place")
-    repeated = (runs.groupBy("run").agg(F.min(at).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("run", "first"))
+    repeated = staged(runs.groupBy("run").agg(F.min(at).alias("first"), F.count("*").alias("n"))
+                      .where("n > 1"), "repeated-runs")
+    # A run with a large share of all rows would meet in one task.  There are few
+    # of those, so their rows stay where they are and the few come to them.
+    limit = runs.count() / MOST_HOT_RUNS
+    hot = F.broadcast(repeated.where(F.col("n") > limit).select("run", "first"))
+    found = runs.join(hot, "run").unionByName(
+        runs.join(hot.select("run"), "run", "left_anti").join(
+            repeated.where(F.col("n") <= limit).select("run", "first"), "run"))
     same_text = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.place"))
-    later = (runs.join(repeated, "run").where(at != F.col("first"))
+    later = (found.where(at != F.col("first"))
              .groupBy("doc_id").agg(F.collect_set(F.struct(
                  "place", same_text.alias("first"))).alias("places")))
     marked = texts.join(later, "doc_id", "left")
