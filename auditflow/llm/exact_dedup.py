@@ -32,6 +32,7 @@ from auditflow.llm.workers import map_batches
 # Buckets follow from the first two digest bytes; one bucket of the largest
 # corpora still fits a task's memory many times over.
 BUCKET_BYTES = 2
+OUTPUT_ROWS = 10_000  # index rows that wait to be written together
 SLOTS = 4
 MOST_MOVES = 200
 
@@ -157,7 +158,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for digest, doc_id, copies, kind in zip(*(c.to_pylist() for c in batch.columns)):
             if digest[:BUCKET_BYTES] != bucket:
                 done.append(live)
-                if len(done) >= 1024:
+                if sum(len(own.stored) for own in done) >= OUTPUT_ROWS or len(done) >= OUTPUT_ROWS:
                     yield flushed()
                     done = []
                 bucket, live = digest[:BUCKET_BYTES], LiveDigests()
