@@ -47,7 +47,7 @@ from auditflow.llm.pieces import safe_parts, utf8_values
 from auditflow.llm.staging import staged
 from auditflow.llm.workers import map_batches
 
-MAX_EXAMPLES = 4_000
+MAX_EXAMPLES = 3_000
 NEIGHBOURS = 10
 FOLDS = 4
 BLOCK = 64
@@ -98,8 +98,9 @@ class Vocabulary:
             held, texts = np.zeros(len(known), np.int64), 0
             for batch in batches:
                 for text in utf8_values(batch.column(0)):
-                    words = word_counts(text)
-                    held[[known[word] for word in words if word in known]] += 1
+                    words = {word for part in safe_parts(text)
+                             for word in set(_WORD.findall(part.decode().lower()))}
+                    held[[known[word] for word in words & known.keys()]] += 1
                     texts += 1
             found = np.flatnonzero(held)
             yield pa.record_batch([pa.array(np.append(found, -1)), pa.array(np.append(held[found], texts))],

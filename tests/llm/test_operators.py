@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 
 from auditflow.llm import (
-    bpe, byte_ids, components, decontamination, exact_dedup, html_text, sentence_spans, simhash,
+    bpe, byte_ids, components, decontamination, exact_dedup, html_text, pieces, sentence_spans, simhash,
     token_counts, toxicity, training_order, warc)
 
 DOCS = "doc_id bigint, text string, ids string, n_tokens string"
@@ -69,6 +69,38 @@ def test_segment_tree_merges_leftmost_lowest_rank():
     assert got == [["aa", "a", "bc", "x$"], ["a$"]]
 
 
+def test_long_words_equal_the_library_and_take_little_time(library):
+    words = bpe.load_word_bpe(os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_BPE))
+    rng = random.Random(1)
+    made_up = ["a" * 5001, "ab" * 4000, "".join(rng.choices("abcdefgh", k=20_000)),
+               "".join(rng.choices("etaoinshrdlu", k=50_000)), "\u00e9\u0142" * 6000, "the" * 5000 + "e"]
+    for word in made_up:
+        ids = next(iter(words.encode_pieces([word.encode()])))
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+    word = "".join(rng.choices("etaoinshrdlucmfw", k=1_000_000)).encode()
+    began = time.process_time()
+    next(iter(words.encode_pieces([word])))
+    assert time.process_time() - began < 30
+
+
+def test_lower_ranks_that_a_merge_makes_come_next():
+    merges = [["b", "c"], ["a", "bc"], ["abc", "a"], ["a", "b"], ["ab", "d"], ["abd", "ab"]]
+    names = [*bpe.byte_symbols(), *(s + "$" for s in bpe.byte_symbols()),
+             *dict.fromkeys(a + b for a, b in merges)]
+    tree = bpe.SegmentTreeBpe({s: i for i, s in enumerate(names)}, merges, "$")
+    rng = random.Random(3)
+    for _ in range(200):
+        word = "".join(rng.choices("abcd", k=40)).encode()
+        assert tree._merge_long(word) == tree.encode([word])[0]
+
+
+def test_caches_are_bounded_by_bytes():
+    cache = pieces.PieceCache(lambda new: new, 1 << 20)
+    for i in range(100):
+        cache.prepare([(0, [b"%d" % i + b"x" * 100_000])])
+        assert sum(map(len, cache)) < 1 << 20
+
+
 def test_exact_duplicates(spark):
     groups = defaultdict(list)
     for i, text in enumerate(TEXTS):
@@ -182,6 +214,18 @@ def test_repeated_passages_of_very_short_sentences_go(spark):
         4: ("Ha! " * 12, 88)}
 
 
+def test_a_very_common_run_is_removed_like_any_other(spark, monkeypatch):
+    common = "This line stands on every page. So does the one after it. And the third one, too. "
+    texts = [f"Own text number {i} stands here. " + common * (i % 3) for i in range(200)]
+    plain = {r.doc_id: (r.text, r.removed)
+             for r in sentence_spans.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert common.strip() in plain[1][0]
+    assert all(plain[i][0].strip() == f"Own text number {i} stands here." for i in range(2, 200))
+    monkeypatch.setattr(sentence_spans, "MOST_HOT_RUNS", 1)  # none is broadcast
+    other = sentence_spans.remove_repeated_passages(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.text, r.removed) for r in other} == plain
+
+
 def test_toxic_texts_are_told_apart(spark):
     rng = random.Random(2)
     words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ani", "oru", "eli", "uto", "ima")]
@@ -351,9 +395,21 @@ def test_training_order_is_a_whole_permutation(spark, scratch):
     for total in (1, 2, 3, 100, 1025):
         assert sorted(training_order.slots(np.arange(total), total, 7)) == list(range(total))
     encoded = bpe.encode(documents(spark, TEXTS))
-    rows = training_order.write_training_order(
-        training_order.packed_sequences(encoded, 49407, length=64), scratch, shard_slots=100)
-    rows = sorted(rows.collect(), key=lambda r: r.slot)
+    packed = training_order.packed_sequences(encoded, 49407, length=64)
+    rows = sorted(training_order.write_training_order(packed, f"{scratch}/a", shard_slots=100).collect(),
+                  key=lambda r: r.slot)
+    # The number of tasks changes nothing.
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        training_order.write_training_order(packed, f"{scratch}/b", shard_slots=100)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    shards = sorted(os.listdir(f"{scratch}/a"))
+    assert len(shards) > 3 and shards == sorted(os.listdir(f"{scratch}/b"))
+    for shard in shards:
+        with open(f"{scratch}/a/{shard}", "rb") as a, open(f"{scratch}/b/{shard}", "rb") as b:
+            assert a.read() == b.read()
     assert [r.slot for r in rows] == list(range(len(rows)))
     found = Counter()
     for r in rows:
@@ -375,12 +431,31 @@ def test_warc_records_are_linked(spark):
         (5, "metadata"), (5, "conversion"), (6, "metadata"), (6, "conversion")]
     meta, text = got[:2]
     assert text.refers_to == meta.refers_to == "<urn:uuid:1>"
-    assert text.headers["WARC-Concurrent-To"] == meta.record_id
+    assert "WARC-Concurrent-To" not in text.headers
     assert text.headers["WARC-Block-Digest"] == warc.sha1(b"Hi & bye")
     assert text.headers["WARC-Source-Payload-Digest"] == warc.sha1(block.split(b"\r\n\r\n")[1])
     assert bytes(text.record).endswith(b"\r\n\r\nHi & bye\r\n\r\n")
 
 
+def test_only_text_is_converted_and_in_the_page_s_own_charset():
+    source = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-IP-Address": "192.0.2.1"}
+
+    def derived(content_type, body):
+        head = f"HTTP/1.1 200 OK\r\n{content_type}\r\n\r\n".encode()
+        return list(warc.derived_records(source, head + body))
+
+    assert [own["WARC-Type"] for own, _ in derived("Content-Type: image/png", b"\x89PNG")] == ["metadata"]
+    page = "<meta http-equiv=Content-Type content='text/html; charset=latin-1'><p>Gr\u00fc\u00dfe"
+    for header, body in (("Content-Type: text/html", page.encode("latin-1")),
+                         ("Content-Type: text/html; charset=utf-8", page.encode()),
+                         ("Content-Type: application/xhtml+xml",
+                          b"<?xml version='1.0' encoding='latin-1'?>" + page[75:].encode("latin-1")),
+                         ("X: y", page.encode("latin-1"))):
+        meta, (head, text) = derived(header, body)
+        assert text.decode() == "Gr\u00fc\u00dfe"
+        assert meta[0]["WARC-IP-Address"] == "192.0.2.1" and "WARC-IP-Address" not in head
+
+
 def test_encoded_responses_keep_all_headers():
     page = "<p>Grüße &amp; more</p>".encode() * 5000
     packed = gzip.compress(page[:60]) + gzip.compress(page[60:])
