@@ -102,14 +102,28 @@ def test_tracebacks(spark):
     got = {r.line_id: (r.frames, r.first_frame, r.last_frame, r.error_line, r.error_type)
            for r in group_tracebacks(df, bucket_lines=3).collect()}
     assert got == {
-        2: (2, "  File \"/srv/app/main.py\", line 28, in login",
-            "    client_ip = request.client.host",
+        2: (1, "File \"/srv/app/main.py\", line 28, in login",
+            "File \"/srv/app/main.py\", line 28, in login",
             "AttributeError: 'NoneType' object has no attribute 'host'", "AttributeError"),
         7: (0, None, None, None, None),
-        8: (1, "  File \"x\", line 1", "  File \"x\", line 1", "ValueError: boom", "ValueError"),
+        8: (1, "File \"x\", line 1", "File \"x\", line 1", "ValueError: boom", "ValueError"),
     }
 
 
+def test_frames_and_kinds_of_error_lines(spark):
+    # Made-up tracebacks, each followed by another kind of line.
+    frames = ['  File "a.py", line 1, in f', "    call()", "", '  File "b.py", line 2, in g', "    raise X"]
+    ends = {"KeyboardInterrupt": "KeyboardInterrupt", "a.b.Error:": "a.b.Error", "E: x: y": "E",
+            "two words: x": None, "http://x": None, "INFO": None, "ERROR:    x": None, "E x": None}
+    rows = [line for end in ends for line in ["Traceback (most recent call last):", *frames, end + " \r"]]
+    df = spark.createDataFrame([(i, "api-1", AT, line) for i, line in enumerate(rows)], LINES_DDL)
+    got = sorted(group_tracebacks(df, bucket_lines=4).collect(), key=lambda r: r.line_id)
+    assert [(r.error_line, r.error_type) for r in got] == [
+        (end if kind else None, kind) for end, kind in ends.items()]
+    assert {(r.frames, r.first_frame, r.last_frame) for r in got} == {
+        (2, 'File "a.py", line 1, in f', 'File "b.py", line 2, in g')}
+
+
 def test_cut_off_traceback_has_no_error_line(spark):
     # Made-up log: the first traceback is cut off before its error line.
     lines = ["Traceback (most recent call last):", '  File "a.py", line 1, in f',
