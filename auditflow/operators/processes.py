@@ -10,14 +10,16 @@ start at or before the request time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.operators.counters import counter_columns, zero
 from auditflow.operators.requests import flagged_handled
 
 # Range-join bucket: lifetimes are cut into calendar days so a request joins
-# only the lifetimes that overlap its day.
+# only the lifetimes that overlap its day.  From the day of the last start on,
+# each node runs one process, so all later days are one bucket and a request
+# with a clock far ahead adds none.
 _BUCKET = "_day"
 
 
@@ -31,31 +33,23 @@ def process_lifetimes(process_starts: DataFrame) -> DataFrame:
                     F.lead("started_at").over(order).alias("ended_at")))
 
 
-def assign_to_processes(requests: DataFrame, lifetimes: DataFrame,
-                        last_ts: Column | None = None) -> DataFrame:
-    """Join each request to the process that served it (inner join).
+def assign_to_processes(requests: DataFrame, lifetimes: DataFrame) -> DataFrame:
+    """Join each request, of a table or a stream, to the process that served it (inner join).
 
-    With ``last_ts``, the time of the last request, both sides are keyed by
-    (node, day): each lifetime is repeated once per day it covers, so a
-    request meets only the few lifetimes of its day.  A stream has no last
-    request; there the join is on the node alone.  The planner picks the join
-    by the size of the lifetimes in bytes.
+    Both sides are keyed by (node, day): each lifetime is repeated once per
+    day it covers, so a request meets only the few lifetimes of its day.  The
+    planner picks the join by the size of the lifetimes in bytes.
     """
+    last_day = F.lit(lifetimes.agg(F.max("started_at").cast("date")).first()[0]).cast("date")
     in_range = ((F.col("r.ts") >= F.col("p.started_at"))
                 & (F.col("p.ended_at").isNull() | (F.col("r.ts") < F.col("p.ended_at"))))
-    if last_ts is None:
-        joined = requests.alias("r").join(
-            lifetimes.alias("p"), (F.col("r.node") == F.col("p.node")) & in_range, "inner")
-    else:
-        # A process that started after the last request covers its own day only.
-        end = F.greatest("started_at", F.coalesce(F.col("ended_at"), last_ts))
-        days = lifetimes.withColumn(_BUCKET, F.explode(F.sequence(
-            F.col("started_at").cast("date"), end.cast("date"))))
-        keyed = requests.withColumn(_BUCKET, F.col("ts").cast("date"))
-        joined = keyed.alias("r").join(
-            days.alias("p"),
-            (F.col("r.node") == F.col("p.node"))
-            & (F.col(f"r.{_BUCKET}") == F.col(f"p.{_BUCKET}")) & in_range, "inner")
+    days = lifetimes.withColumn(_BUCKET, F.explode(F.sequence(
+        F.col("started_at").cast("date"), F.coalesce(F.col("ended_at").cast("date"), last_day))))
+    keyed = requests.withColumn(_BUCKET, F.least(F.col("ts").cast("date"), last_day))
+    joined = keyed.alias("r").join(
+        days.alias("p"),
+        (F.col("r.node") == F.col("p.node"))
+        & (F.col(f"r.{_BUCKET}") == F.col(f"p.{_BUCKET}")) & in_range, "inner")
     return joined.select("r.*", F.col("p.start_id").alias("start_id"))
 
 
@@ -63,8 +57,7 @@ def per_process_counters(requests: DataFrame, process_starts: DataFrame) -> Data
     """Counters each process held over its lifetime, zeros included."""
     lifetimes = process_lifetimes(process_starts)
     handled = flagged_handled(requests, "ts", "node")
-    last_ts = requests.select(F.max("ts")).scalar()
-    assigned = assign_to_processes(handled, lifetimes, last_ts)
+    assigned = assign_to_processes(handled, lifetimes)
     counted = assigned.groupBy("start_id").agg(*counter_columns())
     return with_all_processes(counted, lifetimes)
 

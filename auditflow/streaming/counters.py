@@ -58,7 +58,8 @@ def stream_hourly_counters(spark: SparkSession, source: str, table_path: str,
     """Counters per one-hour window of request time, late rows included.
 
     Update mode emits the new totals of every window a micro-batch changed;
-    those rows are stored as a version of their own.  Window state is never dropped, so a row however late still counts.
+    those rows are stored as a version of their own.  Window state is never
+    dropped, so a row however late still counts.
     """
     requests = stream_requests(spark, source, max_files_per_trigger)
     windows = hourly_counters(flagged_handled(requests, "ts"))
@@ -80,9 +81,9 @@ def stream_process_counters(spark: SparkSession, source: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Per-process counters, current as request files arrive.
 
-    ``process_starts`` is a static table joined to the stream.  The complete per-process totals are
-    at most one row per process, and each snapshot replaces the stored
-    table, with zeros for processes that served nothing.  The process
+    ``process_starts`` is a static table joined to the stream.  The complete
+    per-process totals are at most one row per process, and each snapshot
+    replaces the stored table, with zeros for processes that served nothing.  The process
     starts are read as they are when the query starts; restart the query
     to pick up new processes.
     """
@@ -92,7 +93,7 @@ def stream_process_counters(spark: SparkSession, source: str,
     totals = assigned.groupBy("start_id").agg(*counter_columns())
 
     def deliver(snapshot: DataFrame, batch_id: int) -> None:
-        overwrite(with_all_processes(snapshot, lifetimes).coalesce(1), table_path)
+        overwrite(with_all_processes(snapshot, lifetimes).repartition(1), table_path)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(deliver)
     return start(writer, checkpoint, trigger)

@@ -1,7 +1,8 @@
 """Assigning requests to the service process that served them."""
 
 from auditflow.operators.joins import mark_known
-from auditflow.operators.processes import per_process_counters
+from auditflow.operators.processes import (
+    assign_to_processes, per_process_counters, process_lifetimes)
 from auditflow.sources import read_process_starts, read_requests, table_path
 
 from tests.helpers import requests_df, sorted_rows, t
@@ -38,6 +39,18 @@ def test_lifetimes_ties_and_unknown_nodes(spark):
     assert sorted_rows(per_process_counters(requests, starts)) == want
 
 
+def test_a_clock_far_ahead_costs_nothing(spark):
+    # Made-up requests, one with a wrong clock.
+    starts = spark.createDataFrame([(i, f"api-{i}", t("2024-01-01 00:00:00"), None) for i in range(50)],
+                                   STARTS_DDL)
+    requests = requests_df(spark, [(1, t("2024-01-03 00:00:00"), "GET", "/healthcheck", None, "api-1"),
+                                   (2, t("9999-12-31 00:00:00"), "GET", "/healthcheck", None, "api-1")])
+    days = process_lifetimes(starts)
+    assert assign_to_processes(requests, days).count() == 2
+    counters = per_process_counters(requests, starts)
+    assert {r.start_id: r.requests for r in counters.collect()} == {i: 2 * (i == 1) for i in range(50)}
+
+
 def test_joins_do_not_depend_on_broadcasts(spark, sf001):
     requests = read_requests(spark, table_path(sf001, "request_log"))
     starts = read_process_starts(spark, table_path(sf001, "process_starts"))
