@@ -41,10 +41,10 @@ def failure_runs(failures: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
     copies of a request are allowed and count once.  Returns client_ip,
     burst_start, burst_end and attempts.
 
-    The rows are shuffled once, by (client, time bucket).  De-duplication,
-    the per-time counts, the per-bucket summary and the ordered scans all
-    group by keys that include both, so they reuse that partitioning; only
-    the small per-bucket summaries and the final per-burst totals move again.
+    The rows are shuffled by (client, time bucket).  De-duplication, the
+    per-time counts and the ordered scans all group by keys that include both,
+    so they reuse that partitioning.  Each of the two per-bucket summaries scans
+    and shuffles the failures again.
     """
     width = max(int(gap_seconds), MIN_BUCKET_SECONDS)
     keyed = (failures.select("request_id", "client_ip", "ts",

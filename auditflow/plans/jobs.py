@@ -17,6 +17,7 @@ from auditflow.functions.routes import is_handled, is_valid
 from auditflow.functions.time import day_of
 from auditflow.operators.audit import audit_records
 from auditflow.operators.counters import counter_columns
+from auditflow.operators.reconcile import restored_records
 from auditflow.operators.requests import (
     failed_logins, flagged_handled, invalid_requests, one_per_request, valid_requests)
 from auditflow.plans.tables import (
@@ -93,6 +94,18 @@ def append_audit_lines(spark: SparkSession, audit: DataFrame, path: str,
     return spark.read.text(added).withColumnRenamed("value", "line")
 
 
+def restore_audit_log(requests: DataFrame, lines: DataFrame, records_path: str, text_path: str,
+                      logger_name: str = DEFAULT_LOGGER) -> DataFrame:
+    """Write the complete audit log, as a table and as text with one line a record.
+
+    Both are replaced on every run.  Returns the stored table.
+    """
+    overwrite(restored_records(requests, lines, logger_name), records_path)
+    stored = requests.sparkSession.read.parquet(records_path)
+    stored.select("line").write.mode("overwrite").text(text_path)
+    return stored
+
+
 def ingest_request_log(spark: SparkSession, requests: DataFrame, table_path: str,
                        quarantine_path: str) -> DataFrame:
     """Write the stored request table: valid rows, one per request_id.

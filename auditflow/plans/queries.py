@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditflow.operators import (
-    audit as audit_ops, bursts, clients, counters, delays, healthchecks, logs, processes,
-    quality, reconcile, requests as request_ops, tracebacks)
+    anomalies, audit as audit_ops, bursts, clients, counters, delays, healthchecks, logs, networks,
+    processes, quality, reconcile, requests as request_ops, silence, tracebacks)
 from auditflow.plans import jobs
 from auditflow.session import new_output_dir
 from auditflow.sources import (
@@ -193,3 +193,26 @@ def reconcile_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit lines missing or extra relative to the failed logins."""
     return reconcile.reconcile_audit_log(_requests(spark, tables_dir),
                                          _login_lines(spark, tables_dir))
+
+
+def restore_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit log with lost lines restored and double ones dropped, stored."""
+    out = new_output_dir(spark, "restored_audit_log")
+    return jobs.restore_audit_log(_requests(spark, tables_dir), _login_lines(spark, tables_dir),
+                                  f"{out}/records", f"{out}/text")
+
+
+def audit_silence_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells in which a node lost most of its audit lines."""
+    return silence.audit_silence_spells(_requests(spark, tables_dir),
+                                        _login_lines(spark, tables_dir))
+
+
+def failing_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks behind at least 1% of all failed logins."""
+    return networks.failing_networks(_requests(spark, tables_dir))
+
+
+def failure_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with far more failed logins than usual for that hour of the week."""
+    return anomalies.failure_rate_anomalies(_requests(spark, tables_dir))

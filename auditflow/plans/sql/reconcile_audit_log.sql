@@ -12,7 +12,8 @@ WITH failures AS (
   SELECT TRY_CAST(replace(regexp_extract(s, '(?s)^WARNING:([^:]+):TS=([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?) LVL=WARNING EP=/login IP=(.*) MSG=Tentativa de login malsucedida$', 2), 'T', ' ') AS TIMESTAMP) AS ts,
          regexp_extract(s, '(?s)^WARNING:([^:]+):TS=([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?) LVL=WARNING EP=/login IP=(.*) MSG=Tentativa de login malsucedida$', 4) AS client_ip
   FROM lines
-  WHERE regexp_matches(s, '(?s)^WARNING:([^:]+):TS=([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?) LVL=WARNING EP=/login IP=(.*) MSG=Tentativa de login malsucedida$')
+  WHERE starts_with(s, 'WARNING:auth:')
+    AND regexp_matches(s, '(?s)^WARNING:([^:]+):TS=([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?) LVL=WARNING EP=/login IP=(.*) MSG=Tentativa de login malsucedida$')
 ), written AS (
   SELECT ts, client_ip, count(*) AS n FROM records WHERE ts IS NOT NULL GROUP BY ALL
 ), joined AS (
