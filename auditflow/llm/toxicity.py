@@ -47,7 +47,7 @@ from auditflow.llm.pieces import safe_parts, utf8_values
 from auditflow.llm.staging import staged
 from auditflow.llm.workers import map_batches
 
-MAX_EXAMPLES = 3_000
+MAX_EXAMPLES = 2_000
 NEIGHBOURS = 10
 FOLDS = 4
 BLOCK = 64
