@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditflow.operators import (
-    anomalies, audit as audit_ops, bursts, clients, counters, delays, healthchecks, logs, networks,
-    processes, quality, reconcile, requests as request_ops, silence, tracebacks)
+    anomalies, audit as audit_ops, bursts, clients, counters, delays, healthchecks, lockouts, logs,
+    networks, processes, quality, reconcile, requests as request_ops, silence, templates, tracebacks)
 from auditflow.plans import jobs
 from auditflow.session import new_output_dir
 from auditflow.sources import (
@@ -216,3 +216,13 @@ def failing_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours with far more failed logins than usual for that hour of the week."""
     return anomalies.failure_rate_anomalies(_requests(spark, tables_dir))
+
+
+def lockout_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locks that five failed logins within 300 s would have started, 900 s long."""
+    return lockouts.lockout_replay(_requests(spark, tables_dir))
+
+
+def log_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message templates of the stderr lines, with their counts and times."""
+    return templates.log_templates(_lines(spark, tables_dir))
