@@ -107,7 +107,9 @@ def linked_fingerprints(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
         "flip")
     near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= max_bits
     once = (F.col("flip") != 0) | (F.col("bits") < F.col("other_bits"))
-    return (table.join(probes, ["part", "value"]).where(near & once)
+    # Spark takes the probes to be as small as the nodes they come from, which
+    # are some 35 times fewer, and would broadcast them through the driver.
+    return (table.join(probes.hint("merge"), ["part", "value"]).where(near & once)
             .select("node", "other"))
 
 

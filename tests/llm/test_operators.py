@@ -169,6 +169,12 @@ def test_components_of_a_long_path(spark):
     assert got == {**dict.fromkeys(range(1, 41), 1), 100: 100, 101: 100}
 
 
+def test_probes_for_near_fingerprints_are_not_broadcast(spark, capsys):
+    nodes = spark.range(20).selectExpr("id AS bits", "id AS node")
+    simhash.linked_fingerprints(nodes).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_benchmark_items_are_found_rearranged(spark):
     words = [f"w{i}" for i in range(30)]
     other = [f"o{i}" for i in range(40)]
