@@ -15,23 +15,28 @@ from pyspark.sql import functions as F
 
 from auditflow.llm.staging import StagedTable
 
+# Stored links take few bytes, so Spark would broadcast millions of them, which
+# fill the driver's memory.  Only the minima of so few links may be broadcast.
+MOST_BROADCAST_LINKS = 250_000
 
-def _smallest(links: DataFrame) -> DataFrame:
+
+def _smallest(links: DataFrame, count: int) -> DataFrame:
     """For each node u of (u, v) rows: the smallest of u and its neighbours."""
-    return links.groupBy("u").agg(F.min("v").alias("m")).select(
+    low = links.groupBy("u").agg(F.min("v").alias("m")).select(
         F.col("u").alias("w"), F.least("u", "m").alias("m"))
+    return low if count <= MOST_BROADCAST_LINKS else low.hint("merge")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, count: int) -> DataFrame:
     both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    joined = both.join(_smallest(both), F.col("u") == F.col("w"))
+    joined = both.join(_smallest(both, count), F.col("u") == F.col("w"))
     return (joined.where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, count: int) -> DataFrame:
     down = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = _smallest(down)
+    low = _smallest(down, count)
     pointed = (down.join(low, F.col("u") == F.col("w"))
                .select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")))
     return pointed.where(F.col("u") != F.col("v")).distinct()
@@ -54,9 +59,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                         .where(F.col("u") != F.col("v")).distinct(), "links")
     state = _state(table.rows)
     while state[0]:
-        larger = StagedTable(_large_star(table.rows), "links")
+        larger = StagedTable(_large_star(table.rows, state[0]), "links")
         table.delete()
-        table = StagedTable(_small_star(larger.rows), "links")
+        table = StagedTable(_small_star(larger.rows, state[0]), "links")
         larger.delete()
         before, state = state, _state(table.rows)
         if state == before:

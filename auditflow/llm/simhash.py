@@ -124,6 +124,6 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     marked = staged(fingerprints(documents, shingle_words, id_col, text_col), "fingerprints")
     nodes = staged(marked.groupBy("bits").agg(F.min(id_col).alias("node")), "distinct-fingerprints")
     components = connected_components(linked_fingerprints(nodes, max_bits))
-    resolved = nodes.join(components, "node", "left").select(
+    resolved = nodes.join(components.hint("merge"), "node", "left").select(
         "bits", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(resolved, "bits").select(id_col, "bits", "component_id")
+    return marked.join(resolved.hint("merge"), "bits").select(id_col, "bits", "component_id")

@@ -175,6 +175,14 @@ def test_probes_for_near_fingerprints_are_not_broadcast(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_large_link_tables_are_not_broadcast(spark, capsys):
+    links = spark.range(20).selectExpr("id AS u", "id + 1 AS v")
+    for star in (components._large_star, components._small_star):
+        star(links, components.MOST_BROADCAST_LINKS + 1).explain()
+    simhash.near_duplicates(documents(spark, TEXTS)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_benchmark_items_are_found_rearranged(spark):
     words = [f"w{i}" for i in range(30)]
     other = [f"o{i}" for i in range(40)]
