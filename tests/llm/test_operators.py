@@ -463,7 +463,7 @@ def test_only_text_is_converted_and_in_the_page_s_own_charset():
     for header, body in (("Content-Type: text/html", page.encode("latin-1")),
                          ("Content-Type: text/html; charset=utf-8", page.encode()),
                          ("Content-Type: application/xhtml+xml",
-                          b"<?xml version='1.0' encoding='latin-1'?>" + page[75:].encode("latin-1")),
+                          b"<?xml version='1.0' encoding='latin-1'?>" + page[page.index("<p>"):].encode("latin-1")),
                          ("X: y", page.encode("latin-1"))):
         meta, (head, text) = derived(header, body)
         assert text.decode() == "Gr\u00fc\u00dfe"
