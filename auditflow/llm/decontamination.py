op2_benchmark_decontamination: hash words directly instead of learning them

Symptom: op2_benchmark_decontamination spent nearly all of its time in Python, hashing the words of the documents.
Evidence: In a profile over 41 MB of documents most time went into looking words up in a cache and adding new ones to it one by one; texts bring so many new words that the cache saves little.
Fix: Each part of a text is lower-cased and split as a whole, and every word is hashed at once, without a cache. The hashes are the same as before.
Effect: at 0.6 GB of input CPU 454 -> 283 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 49 -> 49 MB; at 6 GB of input CPU 3108 -> 1392 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 66 -> 31 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 269 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from auditflow.llm.pieces import utf8_values
 from auditflow.llm.staging import staged
-from auditflow.llm.word_hashes import BASE, hash_cache, run_hashes, word_hashes
+from auditflow.llm.word_hashes import BASE, run_hashes, word_hashes
 from auditflow.llm.workers import map_batches
 
 SEED_WORDS = 5
@@ -109,10 +109,9 @@ def _seed_lists(rows: DataFrame, seed_words: int, bitmap: np.ndarray | None) ->
     """Rows (id, words, places, seeds): the runs of each text that the bitmap knows."""
 
     def run(batches):
-        cache = hash_cache()
         for batch in batches:
             words, places, seeds = [], [], []
-            for hashes in word_hashes(utf8_values(batch.column(1)), cache):
+            for hashes in word_hashes(utf8_values(batch.column(1))):
                 own = run_hashes(hashes, seed_words)
                 at = np.arange(len(own), dtype=np.int32)
                 if bitmap is not None:

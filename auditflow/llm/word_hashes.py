@@ -3,43 +3,36 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from auditflow.llm.pieces import PieceCache, piece_groups
+from auditflow.llm.pieces import safe_parts
 
-_WORD = re.compile(r"\w+")
+# Words are what \w+ matches.  Splitting at white space is faster, so all else becomes spaces.
+_ASCII_BETWEEN = "".join(char for char in map(chr, range(128)) if not re.match(r"\w", char)).encode()
+_TO_SPACES = bytes.maketrans(_ASCII_BETWEEN, b" " * len(_ASCII_BETWEEN))
+_OTHER_BETWEEN = re.compile(r"[^\w\x00-\x7f]+")
 # Base of the rolling hash; odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
 
-def _hashes(pieces: list[bytes]) -> Iterator[bytes]:
-    from xxhash import xxh64_intdigest
+def lower_words(text: bytes) -> list[bytes]:
+    """The lower-cased words of a text in order."""
+    lower = text.decode().lower()
+    if not lower.isascii():
+        lower = _OTHER_BETWEEN.sub(" ", lower)
+    return lower.encode().translate(_TO_SPACES).split()
 
-    for piece in pieces:
-        words = (piece.lower() if piece.isascii() else piece.decode().lower().encode()).decode()
-        yield b"".join([xxh64_intdigest(word).to_bytes(8, "little")
-                        for word in _WORD.findall(words)])
 
-
-def hash_cache() -> PieceCache:
-    return PieceCache(_hashes)
-
-
-def word_hashes(texts: Iterator[bytes], cache: PieceCache) -> Iterator[np.ndarray]:
+def word_hashes(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
     """For each text, the hashes of its lower-cased words in order."""
-    row, parts = None, []
-    for group in piece_groups(texts):
-        cache.prepare(group)
-        for at, pieces in group:
-            if at != row:
-                if row is not None:
-                    yield np.frombuffer(b"".join(parts), "<u8")
-                row, parts = at, []
-            parts.extend(map(cache.__getitem__, pieces))
-    if row is not None:
-        yield np.frombuffer(b"".join(parts), "<u8")
+    from xxhash import xxh64_digest
+
+    for text in texts:
+        digests = b"".join(b"".join(map(xxh64_digest, lower_words(part)))
+                           for part in safe_parts(text))
+        yield np.frombuffer(digests, ">u8").astype(np.uint64)
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:

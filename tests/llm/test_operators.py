@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import random
+import re
 import time
 import zlib
 from collections import Counter, defaultdict
@@ -16,7 +17,7 @@ import pytest
 
 from auditflow.llm import (
     bpe, byte_ids, components, decontamination, exact_dedup, html_text, pieces, sentence_spans, simhash,
-    token_counts, toxicity, training_order, warc)
+    token_counts, toxicity, training_order, warc, word_hashes)
 
 DOCS = "doc_id bigint, text string, ids string, n_tokens string"
 LONG = "Lorem ipsum dolor sit amet, consetetur sadipscing elitr. " * 3000
@@ -196,6 +197,20 @@ def test_benchmark_items_are_found_rearranged(spark):
         (3, 1, 1.0), (4, 1, 1.0), (5, 1, 1.0)]
 
 
+def test_word_hashes_follow_the_words_of_a_text():
+    from xxhash import xxh64_intdigest
+    # Made-up texts: odd spaces and signs, capitals whose lower case depends on
+    # their neighbours, no words at all, and one text longer than a part.
+    texts = ["Don\u2019t  STOP_me\x00now\x1f\u00a0\u2014caf\u00e9, na\u00efve!",
+             "\u039f\u03a3.\u0391 \u039f\u03a3. \u0130X \u00b2\u0663",
+             "\u65e5\u672c\u8a9e\u3002\u6f22\u5b57\u3000e\u0301\u2028z",
+             "", " ...\n", "Plain words, again. " * 300_000]
+    found = list(word_hashes.word_hashes(text.encode() for text in texts))
+    assert len(found) == len(texts)
+    for text, hashes in zip(texts, found):
+        assert hashes.tolist() == [xxh64_intdigest(word) for word in re.findall(r"\w+", text.lower())]
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "".join(f"This is shared sentence {i} of a passage. " for i in range(8))
     own = "Nothing of this text stands anywhere else in the corpus. It is short. "
